@@ -1,26 +1,508 @@
 """Ready-made jobs: each takes a session and a folder of input tables and returns a DataFrame.
 
-The folder holds Parquet tables named as in :mod:`resultflow.tables`.  Jobs
-that load the store copy it into a fresh folder next to the session's
-checkpoint folder first, so the input tables are never changed.
+The folder holds the Parquet tables named in :mod:`resultflow.tables`: the
+listing and text lines of a result folder, the store as earlier loads left it,
+and the operator's answers.  Jobs that write the store copy it into a fresh
+folder beside the session's checkpoint folder first, so inputs never change.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from resultflow.operators import reshape
-from resultflow.session import ensure_checkpoint_dir
+from resultflow.operators import file_reports, pruning, reshape, scenarios, store_reports
+from resultflow.operators.quality import REPORT
+from resultflow.operators.quality import constraint_violations as _violations
+from resultflow.operators.typical_days import typical_day_clusters as _typical_days
+from resultflow.plans.ingest import (
+    IngestPlan, indicators_batch, indicators_with_keys, ingest_directory as _ingest, load_facts, readings_batch,
+    stage_facts, store_with_keys,
+)
+from resultflow.session import ensure_checkpoint_dir, new_work_dir
+from resultflow.sinks import export
+from resultflow.sinks.store import Store, conform
 from resultflow.sources.folder import ResultFolder
+from resultflow.sources.listing import file_manifest as _manifest
+from resultflow.sources.listing import latest_file_per_key as _latest
+from resultflow.sources.listing import with_shared_flag
+from resultflow.streaming import arrivals
 from resultflow.tables import Tables
 
+KEY = ["duration", "scenario"]
 
-def result_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> ResultFolder:
+
+# ---------------------------------------------------------------- helpers
+def tables(spark: SparkSession, folder: str) -> Tables:
     ensure_checkpoint_dir(spark)
-    t = Tables(spark, folder)
+    return Tables(spark, folder)
+
+
+def stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored tables in the store's types."""
+    t = tables(spark, folder)
+    return (conform(t.store_scenarios, "scenario"), conform(t.store_readings, "readings"),
+            conform(t.store_indicators, "indicators"))
+
+
+def result_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> ResultFolder:
+    t = tables(spark, folder)
     return ResultFolder(t.result_files, t.result_lines, files=files)
 
 
-def timeseries_to_long(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_plan(spark: SparkSession, folder: str, answers: DataFrame | None = None) -> IngestPlan:
+    t = tables(spark, folder)
+    s, r, i = stored(spark, folder)
+    return IngestPlan(t.result_files, t.result_lines, t.load_answers if answers is None else answers, s, r, i)
+
+
+def store_copy(spark: SparkSession, folder: str, label: str) -> Store:
+    """A writable copy of the folder's store in a fresh work folder."""
+    s, r, i = stored(spark, folder)
+    return Store(spark, new_work_dir(spark, label)).create(s, r, i)
+
+
+# ---------------------------------------------------------------- listing
+def file_manifest(spark, folder):
+    """CSV files directly in the result folder, classified as time series, plan or unknown."""
+    return _manifest(tables(spark, folder).result_files).select("file_id", "name", "kind", "size_bytes")
+
+
+def scenario_from_filename(spark, folder):
+    """(duration, scenario) of every listed CSV file, and whether another file of its kind shares it."""
+    m = with_shared_flag(_manifest(tables(spark, folder).result_files))
+    return m.select("file_id", "kind", "duration", "scenario", "shared")
+
+
+def latest_file_per_key(spark, folder):
+    """Most recently modified file per scenario key and kind."""
+    return _latest(_manifest(tables(spark, folder).result_files))
+
+
+def scenario_key_variants(spark, folder):
+    """Stored or incoming keys that differ only in case or surrounding white space."""
+    t = tables(spark, folder)
+    return file_reports.scenario_key_variants(t.store_scenarios, _manifest(t.result_files))
+
+
+def line_integrity(spark, folder):
+    """Copies, gaps, conflicts and size check of each listed file's lines."""
+    t = tables(spark, folder)
+    return file_reports.line_integrity(t.result_files, t.result_lines)
+
+
+# ---------------------------------------------------------------- reading files
+def scan_wide_csv(spark, folder):
+    """Cells of every time-series file under its own header."""
+    return reshape.scan_wide_csv(result_folder(spark, folder))
+
+
+def scan_plan_csv(spark, folder):
+    """String rows of every plan file, addressed by header name."""
+    return file_reports.scan_plan_csv(result_folder(spark, folder))
+
+
+def reject_bad_files(spark, folder):
+    """Time-series and plan files that contribute no rows, with the reason."""
+    return result_folder(spark, folder).rejects
+
+
+def series_catalog(spark, folder):
+    """Series of accepted time-series files with name parts and pruning group."""
+    return file_reports.series_catalog(result_folder(spark, folder))
+
+
+def seconds_to_timestamp(spark, folder):
+    """Each data line's Time offset as a timestamp from the run start."""
+    return file_reports.time_lines(result_folder(spark, folder))
+
+
+def unpivot_series(spark, folder):
+    """Every series and data line of accepted time-series files, without pruning."""
+    return reshape.unpivot_series(result_folder(spark, folder))
+
+
+def coerce_value(spark, folder):
+    """Raw cell text of every long row read as a double."""
+    return file_reports.coerce_value_report(reshape.unpivot_series(result_folder(spark, folder)))
+
+
+def split_model(spark, folder):
+    """Component and zone of each plan row's Model."""
+    return file_reports.split_model_report(result_folder(spark, folder))
+
+
+def header_families(spark, folder):
+    """Distinct headers of accepted time-series files with their file counts."""
+    return file_reports.header_families(result_folder(spark, folder))
+
+
+def repeated_times(spark, folder):
+    """Repeated and backward time steps per accepted time-series file."""
+    return file_reports.repeated_times(result_folder(spark, folder))
+
+
+def missing_value_report(spark, folder):
+    """Missing and text cells per series of accepted time-series files."""
+    return file_reports.missing_value_report(result_folder(spark, folder))
+
+
+def reexport_series_drift(spark, folder):
+    """Series that appear or vanish between the earliest and latest export of a key."""
+    return file_reports.reexport_series_drift(result_folder(spark, folder))
+
+
+# ---------------------------------------------------------------- pruning
+def constant_series(spark, folder):
+    """Numeric series that are all zero or all one."""
+    return pruning.constant_series(result_folder(spark, folder).series_profile)
+
+
+def series_signature_groups(spark, folder):
+    """Sets of non-constant series with equal values regardless of row order."""
+    return pruning.signature_groups(result_folder(spark, folder).series_profile)
+
+
+def dedup_series(spark, folder):
+    """Leftmost series each eligible series duplicates, as a multiset of values."""
+    return pruning.dedup_series(result_folder(spark, folder).series_profile)
+
+
+def dedup_series_positional(spark, folder):
+    """Leftmost series each eligible series duplicates line by line."""
+    return pruning.dedup_series(result_folder(spark, folder).series_profile, pruning.POSITIONAL)
+
+
+def prune_series(spark, folder):
+    """Surviving series under each setting of the duplicate and constant flags."""
+    return pruning.prune_series(result_folder(spark, folder).series_profile)
+
+
+def prune_report(spark, folder):
+    """Outcome of the default pruning per series, with group and file counts."""
+    return pruning.prune_report(result_folder(spark, folder).series_profile)
+
+
+# ---------------------------------------------------------------- long rows
+def timeseries_to_long(spark, folder):
     """Pruned long rows of every accepted time-series file (default flags, multiset matching)."""
     return reshape.timeseries_to_long(result_folder(spark, folder))
+
+
+def timeseries_to_long_positional(spark, folder):
+    """Long rows where only line-by-line copies count as duplicates."""
+    return reshape.timeseries_to_long(result_folder(spark, folder), match=pruning.POSITIONAL)
+
+
+def plans_to_rows(spark, folder):
+    """Indicator rows of every accepted plan file."""
+    return reshape.plans_to_rows(result_folder(spark, folder))
+
+
+def conform_timeseries(spark, folder):
+    """Long rows in the stored reading layout."""
+    return reshape.conform_timeseries(reshape.timeseries_to_long(result_folder(spark, folder)))
+
+
+def conform_plan(spark, folder):
+    """Plan rows in the stored indicator layout."""
+    return reshape.conform_plan(reshape.plans_to_rows(result_folder(spark, folder)))
+
+
+def time_range(spark, folder):
+    """First and last time, rows and kept series per accepted time-series file."""
+    long_rows = reshape.timeseries_to_long(result_folder(spark, folder), with_positions=True)
+    return file_reports.time_range(long_rows)
+
+
+def preview_rows(spark, folder):
+    """First ten long rows of each accepted time-series file."""
+    long_rows = reshape.timeseries_to_long(result_folder(spark, folder), with_positions=True)
+    return file_reports.preview_rows(long_rows)
+
+
+def cross_file_identical_series(spark, folder):
+    """Kept series that are identical, name and cell sequence, in different files."""
+    rf = result_folder(spark, folder)
+    long_rows = reshape.timeseries_to_long(rf, with_positions=True)
+    return file_reports.cross_file_identical_series(long_rows, rf)
+
+
+# ---------------------------------------------------------------- scenarios and decisions
+def distinct_scenarios(spark, folder):
+    """Scenario keys of this run's long and plan rows with row counts."""
+    rf = result_folder(spark, folder)
+    return scenarios.distinct_scenarios(reshape.timeseries_to_long(rf), reshape.plans_to_rows(rf))
+
+
+def loaded_scenarios(spark, folder):
+    """Scenario ids with stored facts, per fact table."""
+    s, r, i = stored(spark, folder)
+    return store_reports.loaded_scenarios(r, i, s)
+
+
+def upsert_scenarios(spark, folder):
+    """The scenario table extended with this run's new keys."""
+    rf = result_folder(spark, folder)
+    keys = scenarios.distinct_scenarios(reshape.timeseries_to_long(rf), reshape.plans_to_rows(rf))
+    s, _, _ = stored(spark, folder)
+    return scenarios.upsert_scenarios(s, keys)
+
+
+def attach_scenario_id(spark, folder):
+    """Conformed long rows with the id of their scenario key."""
+    rf = result_folder(spark, folder)
+    long_rows = reshape.timeseries_to_long(rf)
+    keys = scenarios.distinct_scenarios(long_rows, reshape.plans_to_rows(rf))
+    s, _, _ = stored(spark, folder)
+    table = scenarios.upsert_scenarios(s, keys).drop("is_new")
+    rows = reshape.conform_timeseries(long_rows)
+    return scenarios.attach_scenario_id(rows, table).select(
+        "scenario_id", *KEY, "time", "component", "zone", "parameter", "value"
+    )
+
+
+def assign_row_ids(spark, folder):
+    """Conformed long rows with unique, stable ids above every stored id."""
+    rf = result_folder(spark, folder)
+    batch = readings_batch(reshape.timeseries_to_long(rf, with_positions=True))
+    _, r, _ = stored(spark, folder)
+    top = r.agg(F.max("id")).first()[0] or 0
+    slot = (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
+    return scenarios.assign_row_ids(batch, int(top), slot).select(
+        "id", "time", "component", "zone", "parameter", "value", *KEY
+    )
+
+
+def load_status(spark, folder):
+    """Per time-series or plan file: new scenario, not loaded or loaded."""
+    return ingest_plan(spark, folder).status
+
+
+def apply_load_policy(spark, folder):
+    """Upload, skip or replace per file from its status and the operator's answer."""
+    return ingest_plan(spark, folder).policy
+
+
+def split_replace_append(spark, folder):
+    """Long rows of files that are not skipped, marked replace or upload by key."""
+    plan = ingest_plan(spark, folder)
+    return scenarios.split_replace_append(plan.long_rows, plan.policy).select(
+        "file_id", *KEY, "time", "component", "zone", "parameter", "raw", "mode"
+    )
+
+
+def run_summary(spark, folder):
+    """Files found, to process, rejected and processed, and rows produced, per kind."""
+    return ingest_plan(spark, folder).run_summary()
+
+
+def file_row_totals(spark, folder):
+    """Rows per processed file with a running total in name order."""
+    return ingest_plan(spark, folder).file_row_totals()
+
+
+def incoming_vs_stored(spark, folder):
+    """Dry run per key and kind: stored rows, incoming rows and rows after the run."""
+    return ingest_plan(spark, folder).incoming_vs_stored()
+
+
+def constraint_violations(spark, folder):
+    """Stored rows breaking the store's not-null, length, key and reference rules."""
+    s, r, i = stored(spark, folder)
+    return _violations(s, r, i)
+
+
+def facts_with_scenario(spark, folder):
+    """Stored readings with their scenario key."""
+    s, r, _ = stored(spark, folder)
+    return store_reports.facts_with_scenario(r, s)
+
+
+# ---------------------------------------------------------------- writing
+def export_csv(spark, folder):
+    """Write this run's rows as CSV exports and read the time-series export back."""
+    plan = ingest_plan(spark, folder)
+    out = new_work_dir(spark, "export")
+    export.write_csv(export.timeseries_export_frame(plan.long_rows), f"{out}/timeseries")
+    names = export.extra_column_names(plan.plan_rows)
+    export.write_csv(export.plan_export_frame(plan.plan_rows, names), f"{out}/plan")
+    return export.read_timeseries_export(spark, f"{out}/timeseries")
+
+
+def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
+    rf = result_folder(spark, folder)
+    store = store_copy(spark, folder, "store")
+    if kind == "timeseries":
+        batch = readings_batch(reshape.timeseries_to_long(rf, with_positions=True))
+        table, slot = "readings", (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
+    else:
+        batch = indicators_batch(reshape.plans_to_rows(rf, with_source=True))
+        table, slot = "indicators", F.col("line_no") - 1
+    new = scenarios.new_scenario_rows(store.scenarios, batch.select(*KEY).distinct()).checkpoint(eager=True)
+    if not new.isEmpty():
+        store.append("scenario", new)
+    staged = stage_facts(store, batch, table, slot, f"{store.root}/_staging-{table}")
+    keys = staged.select(*KEY).distinct() if replace else staged.select(*KEY).limit(0)
+    load_facts(store, staged, table, keys)
+    return store_with_keys(store) if kind == "timeseries" else indicators_with_keys(store)
+
+
+def load_timeseries_upload(spark, folder):
+    """Store readings after appending every long row of the run."""
+    return _load(spark, folder, "timeseries", replace=False)
+
+
+def load_timeseries_replace(spark, folder):
+    """Store readings after replacing every scenario the run has rows for."""
+    return _load(spark, folder, "timeseries", replace=True)
+
+
+def load_plan_upload(spark, folder):
+    """Stored indicators after appending every plan row of the run."""
+    return _load(spark, folder, "plan", replace=False)
+
+
+def load_plan_replace(spark, folder):
+    """Stored indicators after replacing every scenario the run has plan rows for."""
+    return _load(spark, folder, "plan", replace=True)
+
+
+def delete_scenarios(spark, folder, key: tuple[str, str] = ("1y", "base")):
+    """Stored readings after removing every scenario id of one key."""
+    store = store_copy(spark, folder, "store")
+    ids = store.scenarios.where((F.col("duration") == key[0]) & (F.col("scenario") == key[1])).select(
+        F.col("id").alias("scenario_id"))
+    return store.rewrite_without("readings", ids)
+
+
+def ingest_directory(spark, folder):
+    """Stored readings with their keys after one incremental run over the result folder."""
+    store = store_copy(spark, folder, "store")
+    plan = IngestPlan(*_ingest_inputs(spark, folder, store))
+    # Readings with a missing Time cell break the store's not-null rule but are
+    # part of the run's rows; they are loaded and reported, not dropped.
+    _ingest(plan, store, export_dir=f"{store.root}/export", on_violation=REPORT)
+    return store_with_keys(store)
+
+
+def _ingest_inputs(spark, folder, store: Store, answers: DataFrame | None = None):
+    t = tables(spark, folder)
+    return (t.result_files, t.result_lines, t.load_answers if answers is None else answers,
+            store.scenarios, store.readings, store.indicators)
+
+
+# ---------------------------------------------------------------- store analyses
+def _readings(spark, folder):
+    return stored(spark, folder)[1]
+
+
+def scenario_series_stats(spark, folder):
+    return store_reports.scenario_series_stats(_readings(spark, folder))
+
+
+def daily_means(spark, folder):
+    return store_reports.daily_means(_readings(spark, folder))
+
+
+def scenario_vs_baseline(spark, folder):
+    s, r, _ = stored(spark, folder)
+    return store_reports.scenario_vs_baseline(r, s)
+
+
+def indicator_comparison(spark, folder):
+    return store_reports.indicator_comparison(stored(spark, folder)[2])
+
+
+def peak_readings_top3(spark, folder):
+    return store_reports.peak_readings(_readings(spark, folder), 3)
+
+
+def zone_hourly_power(spark, folder):
+    return store_reports.zone_hourly_power(_readings(spark, folder))
+
+
+def load_duration_curve(spark, folder):
+    return store_reports.load_duration_curve(_readings(spark, folder))
+
+
+def component_on_share(spark, folder):
+    return store_reports.component_on_share(_readings(spark, folder))
+
+
+def series_coverage(spark, folder):
+    s, r, _ = stored(spark, folder)
+    return store_reports.series_coverage(r, s)
+
+
+def hourly_gaps(spark, folder):
+    return store_reports.hourly_gaps(_readings(spark, folder))
+
+
+def indicator_unit_conflicts(spark, folder):
+    return store_reports.indicator_unit_conflicts(stored(spark, folder)[2])
+
+
+def store_duplicate_readings(spark, folder):
+    return store_reports.duplicate_readings(_readings(spark, folder))
+
+
+def stored_scenario_profile(spark, folder):
+    s, r, i = stored(spark, folder)
+    return store_reports.stored_scenario_profile(s, r, i)
+
+
+def approx_distinct_series(spark, folder):
+    return store_reports.approx_distinct_series(_readings(spark, folder))
+
+
+def approx_series_quantiles(spark, folder):
+    return store_reports.approx_series_quantiles(_readings(spark, folder))
+
+
+def typical_day_clusters(spark, folder):
+    """Daily profiles of stored series grouped into four typical days."""
+    return _typical_days(_readings(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+def _stream_dirs(spark, label):
+    root = new_work_dir(spark, label)
+    return f"{root}/out", f"{root}/checkpoint", root
+
+
+def stream_arrivals_hourly(spark, folder):
+    """Arriving files and bytes per kind and hour, as a running stream aggregate."""
+    out, ckpt, _ = _stream_dirs(spark, "arrivals")
+    return arrivals.arrivals_hourly(spark, f"{folder.rstrip('/')}/result_files.parquet", out, ckpt)
+
+
+def stream_ingest_files(spark, folder):
+    """Pruned long rows of each time-series file as it arrives."""
+    out, ckpt, _ = _stream_dirs(spark, "ingest-stream")
+    t = tables(spark, folder)
+    return arrivals.ingest_files_stream(spark, f"{folder.rstrip('/')}/result_files.parquet", t.result_lines,
+                                        out, ckpt, "timeseries")
+
+
+def stream_plan_ingest(spark, folder):
+    """Indicator rows of each plan file as it arrives."""
+    out, ckpt, _ = _stream_dirs(spark, "plan-stream")
+    t = tables(spark, folder)
+    return arrivals.ingest_files_stream(spark, f"{folder.rstrip('/')}/result_files.parquet", t.result_lines,
+                                        out, ckpt, "plan")
+
+
+def stream_store_series_stats(spark, folder):
+    """Running statistics per stored series as readings are appended."""
+    out, ckpt, _ = _stream_dirs(spark, "series-stream")
+    return arrivals.store_series_stats_stream(spark, f"{folder.rstrip('/')}/store_readings.parquet", out, ckpt)
+
+
+def stream_incremental_load(spark, folder):
+    """Stored readings with keys after loading arriving files batch by batch."""
+    store = store_copy(spark, folder, "store")
+    t = tables(spark, folder)
+    _, ckpt, _ = _stream_dirs(spark, "load-stream")
+    return arrivals.incremental_load_stream(spark, f"{folder.rstrip('/')}/result_files.parquet", t.result_lines,
+                                            t.load_answers, store, ckpt, on_violation=REPORT)

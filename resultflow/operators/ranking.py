@@ -39,25 +39,24 @@ def previous_non_null(df: DataFrame, group: str, order: str, value: str, out: st
     b = F.floor(F.col(order) / F.lit(bucket_size)).cast("bigint")
     with_bucket = df.withColumn("_bucket", b)
     w_in = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_bucket.withColumn("_prev", F.last(value, ignorenulls=True).over(w_in))
+    local = with_bucket.withColumn("_prev_in", F.last(value, ignorenulls=True).over(w_in))
     last_per_bucket = (
         with_bucket.where(F.col(value).isNotNull())
         .groupBy(group, "_bucket")
         .agg(F.max_by(F.col(value), F.col(order)).alias("_last"))
     )
     w_b = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(w_b))
-    # a bucket without non-null values still needs the carry of earlier buckets
+    # every bucket, also one without non-null values, takes the last value of earlier buckets
     buckets = with_bucket.select(group, "_bucket").distinct()
     carry_all = (
-        buckets.join(carry, [group, "_bucket"], "left")
-        .withColumn("_carry_all", F.last(F.coalesce("_last", F.lit(None)), ignorenulls=True).over(w_b))
+        buckets.join(last_per_bucket, [group, "_bucket"], "left")
+        .withColumn("_carry_all", F.last("_last", ignorenulls=True).over(w_b))
         .select(group, "_bucket", "_carry_all")
     )
     return (
         local.join(carry_all, [group, "_bucket"], "left")
-        .withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry_all")))
-        .drop("_bucket", "_prev", "_carry_all")
+        .withColumn(out, F.coalesce(F.col("_prev_in"), F.col("_carry_all")))
+        .drop("_bucket", "_prev_in", "_carry_all")
     )
 
 
@@ -80,26 +79,28 @@ def keyed_offsets(df: DataFrame, key_cols: list[str], size: Column, n_buckets: i
     )
 
 
-def ordered_running_total(df: DataFrame, partition_col: str, order_col: str, value_col: str,
+def ordered_running_total(df: DataFrame, partition_cols: list[str], order_cols: list[Column], value: Column,
                           out: str, n_ranges: int) -> DataFrame:
-    """Add ``out`` = sum of ``value_col`` over rows of the same ``partition_col`` whose
-    ``order_col`` sorts at or before this row's.
+    """Add ``out`` = running sum of ``value`` within ``partition_cols`` in ``order_cols`` order.
 
-    Rows are range-partitioned on (partition, order) and checkpointed, so that
-    range boundaries are fixed; each range adds the totals of the ranges before
-    it and numbers its own rows locally.
+    ``order_cols`` must order rows of a partition without ties.  Rows are
+    range-partitioned on (partition, order) and checkpointed so that range
+    boundaries stay fixed; each range adds the totals of the ranges before it
+    to a running sum over its own rows.  A key with very many rows spreads
+    over several ranges instead of one task.
     """
     ranged = (
-        df.repartitionByRange(n_ranges, partition_col, order_col)
+        df.withColumn("_v", value)
+        .repartitionByRange(n_ranges, *[F.col(c) for c in partition_cols], *order_cols)
         .withColumn("_range", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = ranged.groupBy(partition_col, "_range").agg(F.sum(value_col).alias("_t"))
-    w_r = Window.partitionBy(partition_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*partition_cols, "_range").agg(F.sum("_v").alias("_t"))
+    w_r = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_base", F.coalesce(F.sum("_t").over(w_r), F.lit(0))).drop("_t")
-    w_in = Window.partitionBy(partition_col, "_range").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+    w_in = Window.partitionBy(*partition_cols, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(offsets), [partition_col, "_range"])
-        .withColumn(out, (F.col("_base") + F.sum(value_col).over(w_in)).cast("bigint"))
-        .drop("_range", "_base")
+        ranged.join(offsets, [*partition_cols, "_range"])
+        .withColumn(out, (F.col("_base") + F.sum("_v").over(w_in)).cast("bigint"))
+        .drop("_range", "_base", "_v")
     )

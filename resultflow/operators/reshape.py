@@ -24,7 +24,7 @@ def timeseries_to_long(folder: ResultFolder, remove_duplicates: bool = True, rem
     """
     series = kept_series(folder.series_profile, remove_duplicates, remove_zeros, match)
     cells = folder.cells(series.select("file_id", "pos", "name", "component", "zone", "parameter"))
-    cols = LONG_COLUMNS + (["line_no", "pos", "name"] if with_positions else [])
+    cols = LONG_COLUMNS + (["line_no", "pos", "name", "width"] if with_positions else [])
     return cells.select(*cols)
 
 
@@ -57,7 +57,7 @@ def plans_to_rows(folder: ResultFolder, with_source: bool = False) -> DataFrame:
         F.coalesce(F.col("indicator"), F.lit(MISSING_LABEL)).alias("indicator"),
         coerce_double(F.col("value")).alias("value"),
         "unit", "alias",
-        F.col("value").alias("value_raw"), F.col("indicator").alias("indicator_raw"), "extra_cells",
+        F.col("value").alias("value_raw"), F.col("indicator").alias("indicator_raw"), "extra_cells", "model",
     )
     if with_source:
         return out

@@ -332,7 +332,7 @@ class ResultFolder:
             F.array_sort(F.collect_list(F.struct("pos", "name", "component", "zone", "parameter"))).alias("emit")
         )
         files = (self.accepted("timeseries") if files is None else files).select(
-            "file_id", "kind", "duration", "scenario", "header_line_no", "time_pos"
+            "file_id", "kind", "duration", "scenario", "header_line_no", "time_pos", "n_header"
         )
         return files.join(wanted, "file_id").checkpoint(eager=True)
 
@@ -345,27 +345,31 @@ class ResultFolder:
         plan = self.file_plan(series, files)
         data = self.data_lines(plan)
         exploded = data.select(
-            "file_id", "duration", "scenario", "line_no", "time_raw", "time", "fields",
+            "file_id", "duration", "scenario", "line_no", "time_raw", "time", "fields", "n_header",
             F.explode("emit").alias("s"),
         )
         raw = cell(F.col("fields"), F.col("s.pos"))
         return exploded.select(
-            "file_id", "duration", "scenario", "line_no", "time_raw", "time",
+            "file_id", "duration", "scenario", "line_no", "time_raw", "time", F.col("n_header").alias("width"),
             F.col("s.pos").alias("pos"), F.col("s.name").alias("name"),
             F.col("s.component").alias("component"), F.col("s.zone").alias("zone"),
             F.col("s.parameter").alias("parameter"),
             raw.alias("raw"),
         ).withColumn("value", coerce_double(F.col("raw")))
 
-    def plan_rows(self) -> DataFrame:
+    def plan_rows(self, accepted_only: bool = True) -> DataFrame:
         """One string row per data line of accepted plan files, addressed by header name.
 
         Columns: file_id, duration, scenario, line_no, model, indicator, value,
         unit, alias, extras (array of 'name=value'), extra_cells (array of
         struct<name, raw>), and the file's extras layout.
         """
-        files = self.accepted("plan").select(
-            "file_id", "kind", "duration", "scenario", "header_line_no", "extras",
+        if accepted_only:
+            chosen = self.accepted("plan")
+        else:
+            chosen = self.file_info.where((F.col("kind") == "plan") & F.col("header_line").isNotNull())
+        files = chosen.select(
+            "file_id", "kind", "duration", "scenario", "header_line_no", "extras", "n_header",
             *[c.lower() + "_pos" for c in PLAN_COLUMNS],
         )
         data = self.data_lines(files)
