@@ -11,6 +11,8 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INFINITY_PATTERN = r"(?i)^\s*[+-]?inf(inity)?\s*$"
 # An integer literal with optional sign.
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
+# Either of the two above, in one pass.
+NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))\s*$"
 
 
 def coerce_double(raw: Column) -> Column:
@@ -19,8 +21,7 @@ def coerce_double(raw: Column) -> Column:
     Decimal commas, words and missing tokens are null, and NaN never appears,
     because only decimal literals and infinities reach the cast.
     """
-    numeric = raw.rlike(DECIMAL_PATTERN) | raw.rlike(INFINITY_PATTERN)
-    return F.when(numeric, F.trim(raw).try_cast("double"))
+    return F.when(raw.rlike(NUMBER_PATTERN), F.trim(raw).try_cast("double"))
 
 
 def normalized_double(value: Column) -> Column:

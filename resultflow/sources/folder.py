@@ -27,8 +27,6 @@ from resultflow.functions.names import pruning_group, series_name_parts
 from resultflow.functions.text import cell, is_blank, missing_to_null, split_fields
 from resultflow.functions.values import (
     coerce_double,
-    is_decimal_literal,
-    is_integer_literal,
     normalized_double,
     seconds_to_timestamp,
 )
@@ -39,35 +37,52 @@ PLAN_COLUMNS = ["Model", "Indicator", "Value", "Unit", "Alias"]
 PLAN_FORBIDDEN = ["Component", "Zone"]
 TIME_COLUMN = "Time"
 
-_DEC = "decimal(38,0)"
+# A 64-bit cell hash is summed as three 21-bit pieces in plain longs: exact,
+# fast, and free of overflow up to 2^42 cells per series.
+_PIECE_BITS = 21
+_PIECES = 3
 
 
-def _hash_sum(cond: Column, *cols: Column) -> Column:
-    return F.sum(F.when(cond, F.xxhash64(*cols)).cast(_DEC))
+def _pieces(h: Column) -> list[Column]:
+    mask = F.lit((1 << _PIECE_BITS) - 1).cast("bigint")
+    return [F.shiftrightunsigned(h, _PIECE_BITS * k).bitwiseAND(mask) for k in range(_PIECES)]
 
 
 def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
-    """Per-cell indicators whose sums describe a series."""
+    """Per-cell indicators whose sums describe a series.
+
+    One regular expression decides whether the text is a number; integer and
+    decimal literals are told apart by their characters.
+    """
     value = coerce_double(raw)
     vn = normalized_double(value)
     present = raw.isNotNull()
     has_value = value.isNotNull()
-    return {
+    lowered = F.lower(raw)
+    decimal = has_value & (F.instr(lowered, "n") == 0)
+    integer = decimal & (F.instr(raw, ".") == 0) & (F.instr(lowered, "e") == 0)
+    out = {
         "missing": F.when(~present, 1).otherwise(0),
         "text": F.when(present & ~has_value, 1).otherwise(0),
-        "ints": F.when(is_integer_literal(raw), 1).otherwise(0),
-        "nondec": F.when(present & ~is_decimal_literal(raw), 1).otherwise(0),
+        "ints": F.when(integer, 1).otherwise(0),
+        "nondec": F.when(present & ~F.coalesce(decimal, F.lit(False)), 1).otherwise(0),
         "zeros": F.when(value == 0, 1).otherwise(0),
         "ones": F.when(value == 1, 1).otherwise(0),
+    }
+    hashes = {
         "h_num": F.when(has_value, F.xxhash64(vn)),
         "h_txt": F.when(present, F.xxhash64(raw)),
         "hp_num": F.when(has_value, F.xxhash64(line_key, vn)),
         "hp_txt": F.when(present, F.xxhash64(line_key, raw)),
     }
+    for name, h in hashes.items():
+        for k, piece in enumerate(_pieces(h)):
+            out[f"{name}_{k}"] = piece
+    return out
 
 
 _COUNTS = ["missing", "text", "ints", "nondec", "zeros", "ones"]
-_HASHES = ["h_num", "h_txt", "hp_num", "hp_txt"]
+_HASHES = [f"{h}_{k}" for h in ("h_num", "h_txt", "hp_num", "hp_txt") for k in range(_PIECES)]
 
 
 def _named_fields(fields: Column, kind_is_plan: Column) -> Column:
@@ -149,27 +164,34 @@ class ResultFolder:
             fields.alias("fields"),
             F.xxhash64("line_no", "line").alias("line_key"),
         )
-        sentinel = F.array(F.struct(F.lit(0).alias("pos"), F.col("line").alias("field")))
-        per_field = F.transform(F.col("fields"), lambda f, i: F.struct((i + 1).alias("pos"), f.alias("field")))
-        entries = F.when(F.col("kind") == "timeseries", F.concat(sentinel, per_field)).otherwise(sentinel)
+        # element 0 is the whole line (for header and line figures), then one element per field
+        entries = F.when(
+            F.col("kind") == "timeseries", F.concat(F.array(F.col("line")), F.col("fields"))
+        ).otherwise(F.array(F.col("line")))
         exploded = prepared.select(
             "file_id", "kind", "line_no", "line_key", F.size("fields").alias("n_fields"),
-            F.explode(entries).alias("e"),
-        ).select("file_id", "kind", "line_no", "line_key", "n_fields",
-                 F.col("e.pos").alias("pos"), F.col("e.field").alias("field"))
+            F.posexplode(entries).alias("pos", "field"),
+        )
         is_cell = F.col("pos") > 0
         raw = F.when(is_cell, missing_to_null(F.col("field")))
         m = _cell_measures(raw, F.col("line_key"))
+        measured = exploded.select(
+            "file_id", "kind", "pos", "line_no", "n_fields", "field",
+            *[expr.alias(name) for name, expr in m.items()],
+        )
+        cell_row = F.col("pos") > 0
         aggs = [
             F.count(F.lit(1)).alias("n"),
-            F.min(F.when(~is_cell, F.struct(F.col("line_no"), F.col("field").alias("line")))).alias("first_line"),
-            F.max(F.when(~is_cell, F.col("n_fields"))).alias("max_fields"),
+            F.min(F.when(~cell_row, F.struct(F.col("line_no"), F.col("field").alias("line")))).alias("first_line"),
+            F.max(F.when(~cell_row, F.col("n_fields"))).alias("max_fields"),
         ]
-        for name in _COUNTS:
-            aggs.append(F.sum(F.when(is_cell, m[name])).cast("bigint").alias(name))
-        for name in _HASHES:
-            aggs.append(F.sum(m[name].cast(_DEC)).alias(name))
-        return exploded.groupBy("file_id", "kind", "pos").agg(*aggs).checkpoint(eager=True)
+        for name in _COUNTS + _HASHES:
+            aggs.append(F.sum(name).cast("bigint").alias(name))
+        return self._materialize(measured.groupBy("file_id", "kind", "pos").agg(*aggs))
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a small derived frame so later steps reuse it and its lineage is cut."""
+        return df.checkpoint(eager=True)
 
     # ------------------------------------------------------------------ files
     @cached_property
@@ -268,7 +290,7 @@ class ResultFolder:
         for name in _COUNTS:
             cat = cat.withColumn("_h_" + name, hm[name])
         for name in _HASHES:
-            cat = cat.withColumn("_h_" + name, F.coalesce(hm[name].cast(_DEC), F.lit(0).cast(_DEC)))
+            cat = cat.withColumn("_h_" + name, F.coalesce(hm[name], F.lit(0)).cast("bigint"))
         prof = self.position_profile.where(F.col("kind") == "timeseries").drop("kind", "first_line", "max_fields")
         joined = cat.join(prof, ["file_id", "pos"], "left")
         present = F.coalesce(F.col("n"), F.lit(1)) - 1
@@ -276,7 +298,7 @@ class ResultFolder:
         for name in _COUNTS:
             out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)) - F.col("_h_" + name))
         for name in _HASHES:
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast(_DEC)) - F.col("_h_" + name))
+            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)) - F.col("_h_" + name))
         out = out.withColumn("missing", F.col("missing") + F.col("data_lines") - F.col("present"))
         value_type = (
             F.when(F.col("text") > 0, F.lit("text"))
@@ -288,8 +310,13 @@ class ResultFolder:
         out = out.withColumn("is_zero", numeric_full & (F.col("zeros") == F.col("data_lines")))
         out = out.withColumn("is_one", numeric_full & (F.col("ones") == F.col("data_lines")))
         is_text = F.col("value_type") == "text"
-        out = out.withColumn("sig_multiset", F.when(is_text, F.col("h_txt")).otherwise(F.col("h_num")))
-        out = out.withColumn("sig_positional", F.when(is_text, F.col("hp_txt")).otherwise(F.col("hp_num")))
+        def signature(prefix_text: str, prefix_num: str) -> Column:
+            text = F.struct(*[F.col(f"{prefix_text}_{k}").alias(f"p{k}") for k in range(_PIECES)])
+            num = F.struct(*[F.col(f"{prefix_num}_{k}").alias(f"p{k}") for k in range(_PIECES)])
+            return F.when(is_text, text).otherwise(num)
+
+        out = out.withColumn("sig_multiset", signature("h_txt", "h_num"))
+        out = out.withColumn("sig_positional", signature("hp_txt", "hp_num"))
         eligible = (
             (F.col("group_size") > 1) & (F.col("n_series") >= 2) & (F.col("data_lines") >= 1)
             & ~F.col("is_zero") & ~F.col("is_one")
