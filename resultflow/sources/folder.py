@@ -144,10 +144,14 @@ class ResultFolder:
         return files.select("file_id", "kind", "name", "duration", "scenario", "modified_at").checkpoint(eager=True)
 
     def distinct_lines(self, files: DataFrame) -> DataFrame:
-        """Distinct (file_id, line_no, line) of the given files, with their kind."""
+        """Distinct (file_id, kind, line_no, line) of the given files.
+
+        ``kind`` follows from ``file_id``, so keeping it in the key leaves the
+        aggregation without a string buffer and lets it run hash-based.
+        """
         small = files.select("file_id", "kind")
         joined = join_file_frame(self.raw_lines, small, line_counts=None)
-        return joined.dropDuplicates(["file_id", "line_no", "line"])
+        return joined.select("file_id", "kind", "line_no", "line").distinct()
 
     # ------------------------------------------------------------------ pass 1
     @cached_property
@@ -155,39 +159,41 @@ class ResultFolder:
         """Aggregates per (file_id, pos) over every non-blank line, header included.
 
         pos 0 holds per-line figures: number of lines, the first line (the
-        header), and the largest field count.
+        header), and the largest field count.  pos 1.. hold per-cell sums of
+        time-series files.  Both come from one distinct-lines shuffle; the
+        per-cell aggregation keeps fixed-width buffers only, so it runs as a
+        hash aggregation with map-side combine.
         """
         lines = self.distinct_lines(self.candidates).where(~is_blank(F.col("line")))
         fields = split_fields(F.col("line"))
-        prepared = lines.select(
-            "file_id", "kind", "line_no", "line",
-            fields.alias("fields"),
-            F.xxhash64("line_no", "line").alias("line_key"),
+        per_line = lines.groupBy("file_id", "kind").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct(F.col("line_no"), F.col("line"))).alias("first_line"),
+            F.max(F.size(fields)).alias("max_fields"),
+        ).select(
+            "file_id", "kind", F.lit(0).alias("pos"), "n", "first_line", "max_fields",
+            *[F.lit(None).cast("bigint").alias(name) for name in _COUNTS + _HASHES],
         )
-        # element 0 is the whole line (for header and line figures), then one element per field
-        entries = F.when(
-            F.col("kind") == "timeseries", F.concat(F.array(F.col("line")), F.col("fields"))
-        ).otherwise(F.array(F.col("line")))
-        exploded = prepared.select(
-            "file_id", "kind", "line_no", "line_key", F.size("fields").alias("n_fields"),
-            F.posexplode(entries).alias("pos", "field"),
+        cells = lines.where(F.col("kind") == "timeseries").select(
+            "file_id", "kind",
+            F.xxhash64("line_no", "line").alias("line_key"),
+            F.posexplode(fields).alias("at", "field"),
         )
-        is_cell = F.col("pos") > 0
-        raw = F.when(is_cell, missing_to_null(F.col("field")))
-        m = _cell_measures(raw, F.col("line_key"))
-        measured = exploded.select(
-            "file_id", "kind", "pos", "line_no", "n_fields", "field",
+        m = _cell_measures(missing_to_null(F.col("field")), F.col("line_key"))
+        measured = cells.select(
+            "file_id", "kind", (F.col("at") + 1).alias("pos"),
             *[expr.alias(name) for name, expr in m.items()],
         )
-        cell_row = F.col("pos") > 0
-        aggs = [
+        per_cell = measured.groupBy("file_id", "kind", "pos").agg(
             F.count(F.lit(1)).alias("n"),
-            F.min(F.when(~cell_row, F.struct(F.col("line_no"), F.col("field").alias("line")))).alias("first_line"),
-            F.max(F.when(~cell_row, F.col("n_fields"))).alias("max_fields"),
-        ]
-        for name in _COUNTS + _HASHES:
-            aggs.append(F.sum(name).cast("bigint").alias(name))
-        return self._materialize(measured.groupBy("file_id", "kind", "pos").agg(*aggs))
+            *[F.sum(name).cast("bigint").alias(name) for name in _COUNTS + _HASHES],
+        ).select(
+            "file_id", "kind", "pos", "n",
+            F.lit(None).cast(per_line.schema["first_line"].dataType).alias("first_line"),
+            F.lit(None).cast(per_line.schema["max_fields"].dataType).alias("max_fields"),
+            *_COUNTS, *_HASHES,
+        )
+        return self._materialize(per_line.unionByName(per_cell))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint a small derived frame so later steps reuse it and its lineage is cut."""
