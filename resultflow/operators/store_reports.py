@@ -232,3 +232,171 @@ def loaded_scenarios(readings: DataFrame, indicators: DataFrame, scenarios: Data
         F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
         F.coalesce("indicators", F.lit(0)).cast("bigint").alias("indicators"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated as plain SQL over the stored tables (views named
+# store_readings, store_scenarios, store_indicators), in DuckDB's dialect.
+# They are an independent statement of what each report returns and serve as
+# the expected side of the tests.
+
+SCENARIO_SERIES_STATS_SQL = """
+SELECT scenario_id, component, zone, parameter,
+       count(*) AS readings, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(DISTINCT time) AS times, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS mean_value, sum(value) AS sum_value
+FROM store_readings
+GROUP BY scenario_id, component, zone, parameter
+"""
+
+DAILY_MEANS_SQL = """
+SELECT scenario_id, component, zone, parameter, CAST(time AS DATE) AS day,
+       count(*) AS readings, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM store_readings
+GROUP BY scenario_id, component, zone, parameter, CAST(time AS DATE)
+"""
+
+SCENARIO_VS_BASELINE_SQL = """
+WITH base_ids AS (
+    SELECT id FROM store_scenarios WHERE duration = '1y' AND scenario = 'base'
+), totals AS (
+    SELECT scenario_id, component, zone, parameter, sum(value) AS total
+    FROM store_readings GROUP BY ALL
+), base AS (
+    SELECT component, zone, parameter, sum(value) AS base_total
+    FROM store_readings WHERE scenario_id IN (SELECT id FROM base_ids) GROUP BY ALL
+), others AS (
+    SELECT DISTINCT scenario_id FROM store_readings WHERE scenario_id NOT IN (SELECT id FROM base_ids)
+), wanted AS (
+    SELECT scenario_id, component, zone, parameter FROM totals
+    WHERE scenario_id NOT IN (SELECT id FROM base_ids)
+    UNION
+    SELECT o.scenario_id, b.component, b.zone, b.parameter FROM others o, base b
+)
+SELECT w.scenario_id, w.component, w.zone, w.parameter, t.total, b.base_total, t.total - b.base_total AS diff
+FROM wanted w
+LEFT JOIN totals t ON t.scenario_id = w.scenario_id AND t.component IS NOT DISTINCT FROM w.component
+     AND t.zone IS NOT DISTINCT FROM w.zone AND t.parameter IS NOT DISTINCT FROM w.parameter
+LEFT JOIN base b ON b.component IS NOT DISTINCT FROM w.component
+     AND b.zone IS NOT DISTINCT FROM w.zone AND b.parameter IS NOT DISTINCT FROM w.parameter
+"""
+
+INDICATOR_COMPARISON_SQL = """
+SELECT component, zone, indicator, unit, count(DISTINCT scenario_id) AS scenarios,
+       min(value) AS min_value, max(value) AS max_value,
+       arg_min(scenario_id, (-value, scenario_id)) AS top_scenario_id
+FROM store_indicators
+WHERE value IS NOT NULL
+GROUP BY component, zone, indicator, unit
+"""
+
+PEAK_READINGS_TOP3_SQL = """
+SELECT scenario_id, component, zone, parameter, rank, id, time, value FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY scenario_id, component, zone, parameter
+                                     ORDER BY value DESC, time, id) AS INTEGER) AS rank
+    FROM store_readings WHERE value IS NOT NULL
+) WHERE rank <= 3
+"""
+
+ZONE_HOURLY_POWER_SQL = """
+SELECT scenario_id, zone, time, count(DISTINCT component) AS components, sum(value) AS power
+FROM store_readings WHERE parameter = 'Power'
+GROUP BY scenario_id, zone, time
+"""
+
+COMPONENT_ON_SHARE_SQL = """
+SELECT scenario_id, component, zone, count(*) AS steps,
+       count(*) FILTER (WHERE value = 1) AS on_steps,
+       count(*) FILTER (WHERE value = 1) / count(*) AS on_share
+FROM store_readings WHERE parameter = 'On' AND value IS NOT NULL
+GROUP BY scenario_id, component, zone
+"""
+
+SERIES_COVERAGE_SQL = """
+SELECT component, zone, parameter,
+       list_sort(list(DISTINCT scenario_id)) AS scenarios,
+       count(DISTINCT scenario_id) FILTER (WHERE scenario_id IN (SELECT id FROM store_scenarios)) AS known,
+       count(*) AS readings
+FROM store_readings
+GROUP BY component, zone, parameter
+"""
+
+HOURLY_GAPS_SQL = """
+SELECT scenario_id, component, zone, parameter,
+       min(date_trunc('hour', time)) AS first_hour, max(date_trunc('hour', time)) AS last_hour,
+       count(DISTINCT date_trunc('hour', time)) AS present,
+       date_diff('hour', min(date_trunc('hour', time)), max(date_trunc('hour', time))) + 1 AS expected,
+       date_diff('hour', min(date_trunc('hour', time)), max(date_trunc('hour', time))) + 1
+           - count(DISTINCT date_trunc('hour', time)) AS missing,
+       count(*) FILTER (WHERE time <> date_trunc('hour', time)) AS off_grid
+FROM store_readings
+GROUP BY scenario_id, component, zone, parameter
+"""
+
+INDICATOR_UNIT_CONFLICTS_SQL = """
+SELECT indicator, list_sort(list(DISTINCT unit)) AS units, count(*) AS rows,
+       count(DISTINCT scenario_id) AS scenarios
+FROM store_indicators WHERE unit IS NOT NULL
+GROUP BY indicator
+HAVING count(DISTINCT unit) >= 2
+"""
+
+STORE_DUPLICATE_READINGS_SQL = """
+SELECT scenario_id, time, component, zone, parameter, count(*) AS copies,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS values
+FROM store_readings
+GROUP BY scenario_id, time, component, zone, parameter
+HAVING count(*) >= 2
+"""
+
+STORED_SCENARIO_PROFILE_SQL = """
+SELECT s.id, s.duration, s.scenario,
+       coalesce(r.readings, 0) AS readings, coalesce(i.indicators, 0) AS indicators,
+       coalesce(r.series, 0) AS series, r.first_time, r.last_time, coalesce(r.null_values, 0) AS null_values
+FROM store_scenarios s
+LEFT JOIN (
+    SELECT scenario_id, count(*) AS readings,
+           count(DISTINCT (component, zone, parameter)) FILTER (
+               WHERE component IS NOT NULL AND zone IS NOT NULL AND parameter IS NOT NULL) AS series,
+           min(time) AS first_time, max(time) AS last_time,
+           count(*) FILTER (WHERE value IS NULL) AS null_values
+    FROM store_readings GROUP BY scenario_id
+) r ON r.scenario_id = s.id
+LEFT JOIN (SELECT scenario_id, count(*) AS indicators FROM store_indicators GROUP BY scenario_id) i
+    ON i.scenario_id = s.id
+"""
+
+LOADED_SCENARIOS_SQL = """
+WITH r AS (SELECT scenario_id, count(*) AS readings FROM store_readings GROUP BY scenario_id),
+     i AS (SELECT scenario_id, count(*) AS indicators FROM store_indicators GROUP BY scenario_id),
+     ids AS (SELECT scenario_id FROM r UNION SELECT scenario_id FROM i)
+SELECT ids.scenario_id, s.duration, s.scenario,
+       coalesce(r.readings, 0) AS readings, coalesce(i.indicators, 0) AS indicators
+FROM ids
+LEFT JOIN r USING (scenario_id)
+LEFT JOIN i USING (scenario_id)
+LEFT JOIN store_scenarios s ON s.id = ids.scenario_id
+"""
+
+FACTS_WITH_SCENARIO_SQL = """
+SELECT r.id, s.duration, s.scenario, r.time, r.component, r.zone, r.parameter, r.value
+FROM store_readings r JOIN store_scenarios s ON s.id = r.scenario_id
+"""
+
+# Reports with a plain SQL statement, by the name of the ready-made job.
+REPORT_SQL = {
+    "scenario_series_stats": SCENARIO_SERIES_STATS_SQL,
+    "daily_means": DAILY_MEANS_SQL,
+    "scenario_vs_baseline": SCENARIO_VS_BASELINE_SQL,
+    "indicator_comparison": INDICATOR_COMPARISON_SQL,
+    "peak_readings_top3": PEAK_READINGS_TOP3_SQL,
+    "zone_hourly_power": ZONE_HOURLY_POWER_SQL,
+    "component_on_share": COMPONENT_ON_SHARE_SQL,
+    "series_coverage": SERIES_COVERAGE_SQL,
+    "hourly_gaps": HOURLY_GAPS_SQL,
+    "indicator_unit_conflicts": INDICATOR_UNIT_CONFLICTS_SQL,
+    "store_duplicate_readings": STORE_DUPLICATE_READINGS_SQL,
+    "stored_scenario_profile": STORED_SCENARIO_PROFILE_SQL,
+    "loaded_scenarios": LOADED_SCENARIOS_SQL,
+    "facts_with_scenario": FACTS_WITH_SCENARIO_SQL,
+}
