@@ -191,3 +191,32 @@ def split_model_report(folder: ResultFolder) -> DataFrame:
 
 def coerce_value_report(unpivoted: DataFrame) -> DataFrame:
     return unpivoted.select("file_id", "line_no", "pos", "raw", coerce_double(F.col("raw")).alias("value"))
+
+
+# The line check stated as plain SQL over result_files and result_lines, in
+# DuckDB's dialect; the expected side of its test.
+LINE_INTEGRITY_SQL = """
+WITH per_file AS (
+    SELECT file_id, count(*) AS line_rows, count(DISTINCT line_no) AS lines,
+           max(line_no) AS max_no, count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS in_range
+    FROM result_lines GROUP BY file_id
+), texts AS (
+    SELECT file_id, count(*) AS distinct_rows, sum(strlen(line) + 1) AS bytes
+    FROM (SELECT DISTINCT file_id, line_no, line FROM result_lines) GROUP BY file_id
+), conflicting AS (
+    SELECT file_id, count(*) AS conflicts FROM (
+        SELECT file_id, line_no FROM result_lines GROUP BY file_id, line_no HAVING count(DISTINCT line) >= 2
+    ) GROUP BY file_id
+)
+SELECT f.file_id,
+       coalesce(p.line_rows, 0) AS line_rows,
+       coalesce(p.lines, 0) AS lines,
+       coalesce(p.line_rows - t.distinct_rows, 0) AS copies,
+       greatest(coalesce(p.max_no, 0) - coalesce(p.in_range, 0), 0) AS gaps,
+       coalesce(c.conflicts, 0) AS conflicts,
+       f.size_bytes = coalesce(t.bytes, 0) AS size_ok
+FROM result_files f
+LEFT JOIN per_file p USING (file_id)
+LEFT JOIN texts t USING (file_id)
+LEFT JOIN conflicting c USING (file_id)
+"""

@@ -70,4 +70,62 @@ def latest_file_per_key(manifest: DataFrame) -> DataFrame:
     ).withColumn("latest_modified_at", F.col("latest_modified_at").cast("timestamp_ntz"))
 
 
-__all__ = ["file_manifest", "result_files", "with_shared_flag", "latest_file_per_key", "Window"]
+# ---------------------------------------------------------------------------
+# The same listing steps stated as plain SQL over the result_files table, in
+# DuckDB's dialect, for the default folder 'data'.  They are an independent
+# statement of the naming rules and serve as the expected side of the tests.
+
+_MANIFEST = """
+    SELECT file_id, substr(path, 6) AS name,
+           CASE WHEN ends_with(path, '_results_rollinghorizon.csv') THEN 'timeseries'
+                WHEN ends_with(path, '_results_PLAN.csv') THEN 'plan'
+                ELSE 'unknown' END AS kind,
+           size_bytes, modified_at
+    FROM result_files
+    WHERE starts_with(path, 'data/') AND NOT contains(substr(path, 6), '/') AND ends_with(path, '.csv')
+"""
+
+_KEYED = f"""
+    SELECT *, string_split(CASE kind
+                WHEN 'timeseries' THEN left(name, length(name) - length('_results_rollinghorizon.csv'))
+                WHEN 'plan' THEN left(name, length(name) - length('_results_PLAN.csv'))
+                ELSE name END, '_') AS tokens
+    FROM ({_MANIFEST})
+"""
+
+FILE_MANIFEST_SQL = f"SELECT file_id, name, kind, size_bytes FROM ({_MANIFEST})"
+
+SCENARIO_FROM_FILENAME_SQL = f"""
+WITH keyed AS (
+    SELECT file_id, kind, tokens[1] AS duration,
+           CASE WHEN len(tokens) >= 2 THEN tokens[2] ELSE 'Unknown' END AS scenario
+    FROM ({_KEYED})
+)
+SELECT file_id, kind, duration, scenario,
+       kind IN ('timeseries', 'plan') AND count(*) OVER (PARTITION BY kind, duration, scenario) > 1 AS shared
+FROM keyed
+"""
+
+LATEST_FILE_PER_KEY_SQL = f"""
+WITH keyed AS (
+    SELECT file_id, name, modified_at, kind, tokens[1] AS duration,
+           CASE WHEN len(tokens) >= 2 THEN tokens[2] ELSE 'Unknown' END AS scenario
+    FROM ({_KEYED}) WHERE kind IN ('timeseries', 'plan')
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY kind, duration, scenario ORDER BY modified_at DESC, name DESC) AS r,
+           count(*) OVER (PARTITION BY kind, duration, scenario) AS files
+    FROM keyed
+)
+SELECT kind, duration, scenario, files, file_id AS latest_file_id, name AS latest_name,
+       modified_at AS latest_modified_at
+FROM ranked WHERE r = 1
+"""
+
+# Listing steps with a plain SQL statement, by the name of the ready-made job.
+LISTING_SQL = {
+    "file_manifest": FILE_MANIFEST_SQL,
+    "scenario_from_filename": SCENARIO_FROM_FILENAME_SQL,
+    "latest_file_per_key": LATEST_FILE_PER_KEY_SQL,
+}
+
+__all__ = ["file_manifest", "result_files", "with_shared_flag", "latest_file_per_key", "LISTING_SQL", "Window"]
