@@ -51,17 +51,18 @@ def scenario_vs_baseline(readings: DataFrame, scenarios: DataFrame, baseline: tu
     base_ids = scenarios.where((F.col("duration") == baseline[0]) & (F.col("scenario") == baseline[1])).select(
         F.col("id").alias("scenario_id")
     )
-    totals = readings.groupBy(*SCENARIO_SERIES).agg(F.sum("value").alias("total"))
+    # One pass over the readings: per scenario and series totals (one row per
+    # series and scenario, far fewer than readings), materialised so the three
+    # uses below do not scan the readings again.
+    totals = readings.groupBy(*SCENARIO_SERIES).agg(F.sum("value").alias("total")).checkpoint(eager=True)
     is_base = totals.join(base_ids, "scenario_id", "left_semi")
     base_totals = is_base.groupBy(*SERIES).agg(F.sum("total").alias("base_total"))
     others = totals.join(base_ids, "scenario_id", "left_anti")
-    # One row per (other scenario, baseline series).  The ids are collected into a
-    # single one-row frame (the scenario dimension), so this fans each baseline
-    # series out over the scenario ids instead of pairing data rows.
-    other_ids = others.select("scenario_id").distinct().agg(F.collect_list("scenario_id").alias("ids"))
-    expected = base_totals.select(*SERIES).join(F.broadcast(other_ids), how="cross").select(
-        F.explode("ids").alias("scenario_id"), *SERIES
-    )
+    # Every baseline series is expected in every other scenario.  The other
+    # scenario ids (a dimension: one per scenario, not per reading) come in as a
+    # scalar subquery and each baseline series row is exploded over them.
+    other_ids = others.select("scenario_id").distinct().agg(F.array_sort(F.collect_list("scenario_id")))
+    expected = base_totals.select(F.explode(other_ids.scalar()).alias("scenario_id"), *SERIES)
     rows = others.join(expected, SCENARIO_SERIES, "full")
     return rows.join(base_totals, SERIES, "left").select(
         *SCENARIO_SERIES, "total", "base_total", (F.col("total") - F.col("base_total")).alias("diff")
