@@ -156,44 +156,65 @@ class ResultFolder:
     # ------------------------------------------------------------------ pass 1
     @cached_property
     def position_profile(self) -> DataFrame:
-        """Aggregates per (file_id, pos) over every non-blank line, header included.
-
-        pos 0 holds per-line figures: number of lines, the first line (the
-        header), and the largest field count.  pos 1.. hold per-cell sums of
-        time-series files.  Both come from one distinct-lines shuffle; the
-        per-cell aggregation keeps fixed-width buffers only, so it runs as a
-        hash aggregation with map-side combine.
+        """Aggregates per (file_id, kind, pos) over every non-blank line, header included.
+
+        pos 0 holds per-line figures: the number of lines ``n``, the first line
+        number ``header_line_no`` and the largest field count ``max_fields``.
+        pos 1.. hold per-cell sums of time-series files.  It is one hash
+        aggregation with fixed-width buffers over one shuffle of the distinct
+        lines: every line contributes a pos 0 entry, time-series lines also one
+        entry per field.
         """
         lines = self.distinct_lines(self.candidates).where(~is_blank(F.col("line")))
         fields = split_fields(F.col("line"))
-        per_line = lines.groupBy("file_id", "kind").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.struct(F.col("line_no"), F.col("line"))).alias("first_line"),
-            F.max(F.size(fields)).alias("max_fields"),
-        ).select(
-            "file_id", "kind", F.lit(0).alias("pos"), "n", "first_line", "max_fields",
-            *[F.lit(None).cast("bigint").alias(name) for name in _COUNTS + _HASHES],
-        )
-        cells = lines.where(F.col("kind") == "timeseries").select(
-            "file_id", "kind",
+        entries = F.when(
+            F.col("kind") == "timeseries", F.concat(F.array(F.lit(None).cast("string")), fields)
+        ).otherwise(F.array(F.lit(None).cast("string")))
+        # Per-line values are computed before the explode, in their own
+        # projection; computed beside it they would be evaluated again for
+        # every cell, and every cell row would carry the whole line.
+        per_line = lines.select(
+            "file_id", "kind", "line_no",
+            F.size(fields).alias("n_fields"),
             F.xxhash64("line_no", "line").alias("line_key"),
-            F.posexplode(fields).alias("at", "field"),
+            entries.alias("entries"),
+        )
+        cells = per_line.select(
+            "file_id", "kind", "line_no", "n_fields", "line_key",
+            F.posexplode("entries").alias("pos", "field"),
         )
         m = _cell_measures(missing_to_null(F.col("field")), F.col("line_key"))
         measured = cells.select(
-            "file_id", "kind", (F.col("at") + 1).alias("pos"),
+            "file_id", "kind", "pos",
+            F.when(F.col("pos") == 0, F.col("line_no")).alias("line_no"),
+            F.when(F.col("pos") == 0, F.col("n_fields")).alias("n_fields"),
             *[expr.alias(name) for name, expr in m.items()],
         )
-        per_cell = measured.groupBy("file_id", "kind", "pos").agg(
+        profile = measured.groupBy("file_id", "kind", "pos").agg(
             F.count(F.lit(1)).alias("n"),
+            F.min("line_no").alias("header_line_no"),
+            F.max("n_fields").alias("max_fields"),
             *[F.sum(name).cast("bigint").alias(name) for name in _COUNTS + _HASHES],
-        ).select(
-            "file_id", "kind", "pos", "n",
-            F.lit(None).cast(per_line.schema["first_line"].dataType).alias("first_line"),
-            F.lit(None).cast(per_line.schema["max_fields"].dataType).alias("max_fields"),
-            *_COUNTS, *_HASHES,
         )
-        return self._materialize(per_line.unionByName(per_cell))
+        return self._materialize(profile)
+
+    @cached_property
+    def header_lines(self) -> DataFrame:
+        """The header text of every candidate file with a non-blank line (file_id, header_line_no, header_line).
+
+        The header is the first non-blank line; where one line number holds
+        several texts, the smallest text.  It is found by a broadcast join of the
+        lines with the per-file first line numbers, so only header rows reach the
+        aggregation over text.
+        """
+        firsts = self.position_profile.where(F.col("pos") == 0).select("file_id", "header_line_no")
+        candidates = self.raw_lines.where(~is_blank(F.col("line")))
+        joined = join_file_frame(candidates, firsts, line_counts=None)
+        return self._materialize(
+            joined.where(F.col("line_no") == F.col("header_line_no"))
+            .groupBy("file_id", "header_line_no")
+            .agg(F.min("line").alias("header_line"))
+        )
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint a small derived frame so later steps reuse it and its lineage is cut."""
@@ -204,12 +225,8 @@ class ResultFolder:
     def file_info(self) -> DataFrame:
         """One row per candidate file: header, named fields, data-line count and reject reason."""
         p0 = self.position_profile.where(F.col("pos") == 0).select(
-            "file_id",
-            F.col("n").alias("nonblank_lines"),
-            F.col("first_line.line_no").alias("header_line_no"),
-            F.col("first_line.line").alias("header_line"),
-            "max_fields",
-        )
+            "file_id", F.col("n").alias("nonblank_lines"), "max_fields",
+        ).join(self.header_lines, "file_id", "left")
         info = self.candidates.join(p0, "file_id", "left")
         is_plan = F.col("kind") == "plan"
         is_ts = F.col("kind") == "timeseries"
@@ -297,7 +314,7 @@ class ResultFolder:
             cat = cat.withColumn("_h_" + name, hm[name])
         for name in _HASHES:
             cat = cat.withColumn("_h_" + name, F.coalesce(hm[name], F.lit(0)).cast("bigint"))
-        prof = self.position_profile.where(F.col("kind") == "timeseries").drop("kind", "first_line", "max_fields")
+        prof = self.position_profile.where(F.col("kind") == "timeseries").drop("kind", "header_line_no", "max_fields")
         joined = cat.join(prof, ["file_id", "pos"], "left")
         present = F.coalesce(F.col("n"), F.lit(1)) - 1
         out = joined.withColumn("present", present)
