@@ -269,7 +269,7 @@ def assign_row_ids(spark, folder):
     _, r, _ = stored(spark, folder)
     top = r.agg(F.max("id")).first()[0] or 0
     slot = (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
-    return scenarios.assign_row_ids(batch, int(top), slot).select(
+    return scenarios.assign_row_ids(batch, int(top), slot, sizes=rf.slot_sizes("timeseries")).select(
         "id", "time", "component", "zone", "parameter", "value", *KEY
     )
 
@@ -342,7 +342,7 @@ def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
     new = scenarios.new_scenario_rows(store.scenarios, batch.select(*KEY).distinct()).checkpoint(eager=True)
     if not new.isEmpty():
         store.append("scenario", new)
-    staged = stage_facts(store, batch, table, slot, f"{store.root}/_staging-{table}")
+    staged = stage_facts(store, batch, table, slot, f"{store.root}/_staging-{table}", sizes=rf.slot_sizes(kind))
     keys = staged.select(*KEY).distinct() if replace else staged.select(*KEY).limit(0)
     load_facts(store, staged, table, keys)
     return store_with_keys(store) if kind == "timeseries" else indicators_with_keys(store)

@@ -123,16 +123,22 @@ def attach_scenario_id(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     return rows.join(scenario_ids(scenarios), KEY, "inner")
 
 
-def assign_row_ids(rows: DataFrame, base_id: int, slot: F.Column, n_buckets: int = 64) -> DataFrame:
+def assign_row_ids(rows: DataFrame, base_id: int, slot: F.Column, n_buckets: int = 64,
+                   sizes: DataFrame | None = None) -> DataFrame:
     """Add ``id``: unique, above ``base_id`` and stable for the same input.
 
     Rows are numbered by file: each file gets a range of ids as large as its
     largest ``slot`` + 1 (for example line number times header width plus
     position), and a row's id is its file's offset plus its slot.  Offsets come
-    from a small per-file frame, so no window spans all rows.
+    from a small per-file frame, so no window spans all rows.  ``sizes``
+    (file_id, size) may give an upper bound of every file's slots instead;
+    then the rows are not read an extra time to measure them.
     """
     slotted = rows.withColumn("_slot", slot.cast("bigint"))
-    sizes = slotted.groupBy("file_id").agg((F.max("_slot") + 1).alias("_size"))
+    if sizes is None:
+        sizes = slotted.groupBy("file_id").agg((F.max("_slot") + 1).alias("_size"))
+    else:
+        sizes = sizes.select("file_id", F.col("size").alias("_size"))
     offsets = keyed_offsets(sizes, ["file_id"], F.col("_size"), n_buckets).select("file_id", "offset")
     offsets = offsets.checkpoint(eager=True)
     joined = join_file_frame(slotted, offsets)

@@ -177,10 +177,14 @@ def indicators_batch(plan_rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_facts(store: Store, batch: DataFrame, table: str, slot: F.Column, staging: str) -> DataFrame:
-    """Attach scenario ids and row ids to a batch and write it to ``staging``; returns the staged rows."""
+def stage_facts(store: Store, batch: DataFrame, table: str, slot: F.Column, staging: str,
+                sizes: DataFrame | None = None) -> DataFrame:
+    """Attach scenario ids and row ids to a batch and write it to ``staging``; returns the staged rows.
+
+    ``sizes`` (file_id, size) bounds each file's slots, see :func:`assign_row_ids`.
+    """
     with_sid = attach_scenario_id(batch, store.scenarios)
-    with_ids = assign_row_ids(with_sid, store.max_id(table), slot)
+    with_ids = assign_row_ids(with_sid, store.max_id(table), slot, sizes=sizes)
     staged = with_ids.select(*KEY, *conform(with_ids, table).columns)
     staged.write.mode("errorifexists").parquet(staging)
     return staged.sparkSession.read.parquet(staging)
@@ -222,12 +226,13 @@ def ingest_directory(plan: IngestPlan, store: Store, export_dir: str | None = No
     run = uuid.uuid4().hex[:12]
     staging = f"{store.root.rstrip('/')}/_staging-{run}"
     ts_slot = (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
-    ts = stage_facts(store, readings_batch(long_rows), "readings", ts_slot, f"{staging}/readings")
+    ts = stage_facts(store, readings_batch(long_rows), "readings", ts_slot, f"{staging}/readings",
+                     sizes=plan.folder.slot_sizes("timeseries"))
     violations = check_before_write(store.scenarios, readings=ts, on_violation=on_violation)
     pl = None
     if load_plans:
         pl = stage_facts(store, indicators_batch(plan_rows), "indicators", F.col("line_no") - 1,
-                         f"{staging}/indicators")
+                         f"{staging}/indicators", sizes=plan.folder.slot_sizes("plan"))
         violations += check_before_write(store.scenarios, indicators=pl, on_violation=on_violation)
 
     load_facts(store, ts, "readings", _replace_keys(plan.policy, "timeseries"))

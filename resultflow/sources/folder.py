@@ -193,6 +193,7 @@ class ResultFolder:
         profile = measured.groupBy("file_id", "kind", "pos").agg(
             F.count(F.lit(1)).alias("n"),
             F.min("line_no").alias("header_line_no"),
+            F.max("line_no").alias("last_line_no"),
             F.max("n_fields").alias("max_fields"),
             *[F.sum(name).cast("bigint").alias(name) for name in _COUNTS + _HASHES],
         )
@@ -225,7 +226,7 @@ class ResultFolder:
     def file_info(self) -> DataFrame:
         """One row per candidate file: header, named fields, data-line count and reject reason."""
         p0 = self.position_profile.where(F.col("pos") == 0).select(
-            "file_id", F.col("n").alias("nonblank_lines"), "max_fields",
+            "file_id", F.col("n").alias("nonblank_lines"), "last_line_no", "max_fields",
         ).join(self.header_lines, "file_id", "left")
         info = self.candidates.join(p0, "file_id", "left")
         is_plan = F.col("kind") == "plan"
@@ -271,6 +272,18 @@ class ResultFolder:
     def accepted(self, kind: str) -> DataFrame:
         return self.file_info.where((F.col("kind") == kind) & F.col("reason").isNull())
 
+    def slot_sizes(self, kind: str) -> DataFrame:
+        """Per accepted file of ``kind``, an upper bound of its row slots (file_id, size).
+
+        A time-series row's slot is (line_no - 1) * header width + (pos - 1), a
+        plan row's slot line_no - 1, so these bounds come from the profile
+        without reading the rows again.
+        """
+        files = self.accepted(kind)
+        last = F.coalesce(F.col("last_line_no").cast("bigint"), F.lit(0))
+        size = last * F.col("n_header") if kind == "timeseries" else last
+        return files.select("file_id", size.alias("size"))
+
     # ------------------------------------------------------------------ series
     @cached_property
     def series_catalog(self) -> DataFrame:
@@ -310,18 +323,16 @@ class ResultFolder:
         header_raw = missing_to_null(F.get(F.col("header_fields"), F.col("pos") - 1))
         header_key = F.xxhash64(F.col("header_line_no"), F.col("header_line"))
         hm = _cell_measures(header_raw, header_key)
-        for name in _COUNTS:
-            cat = cat.withColumn("_h_" + name, hm[name])
-        for name in _HASHES:
-            cat = cat.withColumn("_h_" + name, F.coalesce(hm[name], F.lit(0)).cast("bigint"))
-        prof = self.position_profile.where(F.col("kind") == "timeseries").drop("kind", "header_line_no", "max_fields")
+        cat = cat.withColumns({
+            **{"_h_" + name: hm[name] for name in _COUNTS},
+            **{"_h_" + name: F.coalesce(hm[name], F.lit(0)).cast("bigint") for name in _HASHES},
+        })
+        prof = self.position_profile.where(F.col("kind") == "timeseries").drop("kind", "header_line_no", "last_line_no", "max_fields")
         joined = cat.join(prof, ["file_id", "pos"], "left")
         present = F.coalesce(F.col("n"), F.lit(1)) - 1
-        out = joined.withColumn("present", present)
-        for name in _COUNTS:
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)) - F.col("_h_" + name))
-        for name in _HASHES:
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)) - F.col("_h_" + name))
+        out = joined.withColumn("present", present).withColumns(
+            {name: F.coalesce(F.col(name), F.lit(0)) - F.col("_h_" + name) for name in _COUNTS + _HASHES}
+        )
         out = out.withColumn("missing", F.col("missing") + F.col("data_lines") - F.col("present"))
         value_type = (
             F.when(F.col("text") > 0, F.lit("text"))
