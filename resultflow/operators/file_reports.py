@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from resultflow.functions.hashing import PIECES, piece_sums
 from resultflow.functions.names import split_model
 from resultflow.functions.values import coerce_double
 from resultflow.operators.ranking import previous_non_null, rank_in_sequence
@@ -122,10 +123,11 @@ def cross_file_identical_series(long_rows: DataFrame, folder: ResultFolder) -> D
     cells = long_rows.select("file_id", "line_no", "name", "raw").join(ranked, ["file_id", "line_no"])
     sums = cells.groupBy("file_id", "name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.xxhash64(F.col("seq"), F.col("raw")).cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.xxhash64(F.lit("seq"), F.col("seq"), F.col("raw")).cast("decimal(38,0)")).alias("_h2"),
+        *piece_sums(F.xxhash64(F.col("seq"), F.col("raw")), "_h1"),
+        *piece_sums(F.xxhash64(F.lit("seq"), F.col("seq"), F.col("raw")), "_h2"),
     )
-    return sums.groupBy("name", "lines", "_h1", "_h2").agg(
+    signature = [f"_h{i}_{k}" for i in (1, 2) for k in range(PIECES)]
+    return sums.groupBy("name", "lines", *signature).agg(
         F.array_sort(F.collect_list("file_id")).alias("files")
     ).where(F.size("files") >= 2).select("name", "files", "lines")
 

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resultflow import DEFAULT_START
+from resultflow.functions.hashing import PIECES as _PIECES
+from resultflow.functions.hashing import hash_pieces
 from resultflow.functions.names import pruning_group, series_name_parts
 from resultflow.functions.text import cell, is_blank, missing_to_null, split_fields
 from resultflow.functions.values import (
@@ -37,17 +39,6 @@ PLAN_COLUMNS = ["Model", "Indicator", "Value", "Unit", "Alias"]
 PLAN_FORBIDDEN = ["Component", "Zone"]
 TIME_COLUMN = "Time"
 
-# A 64-bit cell hash is summed as three 21-bit pieces in plain longs: exact,
-# fast, and free of overflow up to 2^42 cells per series.
-_PIECE_BITS = 21
-_PIECES = 3
-
-
-def _pieces(h: Column) -> list[Column]:
-    mask = F.lit((1 << _PIECE_BITS) - 1).cast("bigint")
-    return [F.shiftrightunsigned(h, _PIECE_BITS * k).bitwiseAND(mask) for k in range(_PIECES)]
-
-
 def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
     """Per-cell indicators whose sums describe a series.
 
@@ -76,7 +67,7 @@ def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
         "hp_txt": F.when(present, F.xxhash64(line_key, raw)),
     }
     for name, h in hashes.items():
-        for k, piece in enumerate(_pieces(h)):
+        for k, piece in enumerate(hash_pieces(h)):
             out[f"{name}_{k}"] = piece
     return out
 

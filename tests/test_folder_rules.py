@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import brute
-from resultflow.operators import reshape
+from resultflow.operators import file_reports, reshape
 from resultflow.sources.folder import ResultFolder
 
 MODIFIED = dt.datetime(2026, 3, 5, 12, 0)
@@ -51,6 +51,15 @@ FILES = {
     12: ("data/1y_base_results_plan.csv", ["Model;Indicator;Value", "A;B;1"]),
     13: ("data/notes.log", ["hello"]),
     14: ("data/_1y_results_rollinghorizon.csv", ["Time;X_Y.z;X_W.z", "0;5;5", "1;6;6", "1;6;6"]),
+    # the same outputs as file 1 under another scenario, one series changed and a blank line inside
+    15: ("data/1y_high_results_rollinghorizon.csv", [
+        "Time;Gas_North.Power;Gas_South.Power;Gas_East.Power;Wind_North.On;Pv_North.Power;Objective",
+        "0;1;3;0;1;2.5;7",
+        "",
+        "3600;2;2;0;1;NA;7",
+        "3600.0;3;1;0;1;nan;8",
+        "7200;4;4;0;1;1e2;7",
+    ]),
 }
 
 
@@ -119,3 +128,28 @@ def test_given_tables_match_brute_force(spark, data_dir, scale):
     for kw in SETTINGS[:4]:
         expected, actual = expected_and_actual(folder, files, kw)
         assert actual == expected, kw
+    got = file_reports.cross_file_identical_series(reshape.timeseries_to_long(folder, with_positions=True), folder)
+    assert {(r.name, tuple(r.files), r.lines) for r in got.collect()} == identical_classes(files)
+
+
+def identical_classes(files):
+    """(name, sorted file ids, length) for series equal cell by cell in two or more files."""
+    classes = collections.defaultdict(set)
+    for f in files:
+        if f.kind != "timeseries" or f.reason:
+            continue
+        names = dict(f.series)
+        for p in f.survivors():
+            classes[(names[p], tuple(f.column(p)))].add(f.file_id)
+    return {(name, tuple(sorted(ids)), len(seq)) for (name, seq), ids in classes.items() if len(ids) >= 2}
+
+
+def test_identical_series_across_files(spark):
+    listing, lines, listing_df, lines_df = listing_and_lines(spark)
+    files = brute.load_files([(fid, path) for fid, path, _, _ in listing], lines)
+    folder = ResultFolder(listing_df, lines_df)
+    got = file_reports.cross_file_identical_series(reshape.timeseries_to_long(folder, with_positions=True), folder)
+    found = {(r.name, tuple(r.files), r.lines) for r in got.collect()}
+    assert found == identical_classes(files)
+    assert ("Gas_North.Power", (1, 15), 4) in found
+    assert not any(name == "Objective" for name, _, _ in found)
