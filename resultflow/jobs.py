@@ -426,6 +426,16 @@ def load_duration_curve(spark, folder):
     return store_reports.load_duration_curve(_readings(spark, folder))
 
 
+def capacity_factor(spark, folder):
+    """Mean over largest Power per scenario, component and zone."""
+    return store_reports.capacity_factor(_readings(spark, folder))
+
+
+def zone_energy_balance(spark, folder):
+    """Supply, demand and net Power per scenario, zone and time step."""
+    return store_reports.zone_energy_balance(_readings(spark, folder))
+
+
 def component_on_share(spark, folder):
     return store_reports.component_on_share(_readings(spark, folder))
 

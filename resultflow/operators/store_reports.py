@@ -112,6 +112,39 @@ def load_duration_curve(readings: DataFrame, n_ranges: int | None = None) -> Dat
     )
 
 
+def capacity_factor(readings: DataFrame, parameter: str = "Power") -> DataFrame:
+    """How fully each plant is used: mean over largest value of one parameter, per scenario and plant.
+
+    Only non-null readings count.  ``factor`` is null when the largest value
+    is not positive, since a share of it means nothing then.
+    """
+    valued = readings.where((F.col("parameter") == parameter) & F.col("value").isNotNull())
+    out = valued.groupBy("scenario_id", "component", "zone").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"),
+    )
+    return out.withColumn(
+        "factor", F.when(F.col("max_value") > 0, F.col("mean_value") / F.col("max_value"))
+    )
+
+
+def zone_energy_balance(readings: DataFrame, parameter: str = "Power") -> DataFrame:
+    """Per scenario, zone and time step: what components feed in, what they draw, and the net.
+
+    Positive values of the parameter count as supply, negative ones as demand
+    (reported as a positive amount); net = supply - demand.  Null values are
+    left out; a step whose readings are all null is still listed, with zeros.
+    """
+    power = readings.where(F.col("parameter") == parameter)
+    return power.groupBy("scenario_id", "zone", "time").agg(
+        F.count(F.col("value")).alias("readings"),
+        F.coalesce(F.sum(F.when(F.col("value") > 0, F.col("value"))), F.lit(0.0)).alias("supply"),
+        F.coalesce(-F.sum(F.when(F.col("value") < 0, F.col("value"))), F.lit(0.0)).alias("demand"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("net"),
+    )
+
+
 def component_on_share(readings: DataFrame, parameter: str = "On") -> DataFrame:
     """Share of time steps each component is switched on, per scenario and zone."""
     on = readings.where((F.col("parameter") == parameter) & F.col("value").isNotNull())
@@ -384,6 +417,22 @@ SELECT r.id, s.duration, s.scenario, r.time, r.component, r.zone, r.parameter, r
 FROM store_readings r JOIN store_scenarios s ON s.id = r.scenario_id
 """
 
+CAPACITY_FACTOR_SQL = """
+SELECT scenario_id, component, zone, count(*) AS readings, avg(value) AS mean_value, max(value) AS max_value,
+       CASE WHEN max(value) > 0 THEN avg(value) / max(value) END AS factor
+FROM store_readings WHERE parameter = 'Power' AND value IS NOT NULL
+GROUP BY scenario_id, component, zone
+"""
+
+ZONE_ENERGY_BALANCE_SQL = """
+SELECT scenario_id, zone, time, count(value) AS readings,
+       coalesce(sum(value) FILTER (WHERE value > 0), 0.0) AS supply,
+       coalesce(-sum(value) FILTER (WHERE value < 0), 0.0) AS demand,
+       coalesce(sum(value), 0.0) AS net
+FROM store_readings WHERE parameter = 'Power'
+GROUP BY scenario_id, zone, time
+"""
+
 # Reports with a plain SQL statement, by the name of the ready-made job.
 REPORT_SQL = {
     "scenario_series_stats": SCENARIO_SERIES_STATS_SQL,
@@ -400,4 +449,6 @@ REPORT_SQL = {
     "stored_scenario_profile": STORED_SCENARIO_PROFILE_SQL,
     "loaded_scenarios": LOADED_SCENARIOS_SQL,
     "facts_with_scenario": FACTS_WITH_SCENARIO_SQL,
+    "capacity_factor": CAPACITY_FACTOR_SQL,
+    "zone_energy_balance": ZONE_ENERGY_BALANCE_SQL,
 }
