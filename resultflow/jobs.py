@@ -499,14 +499,16 @@ def stream_plan_ingest(spark, folder):
     """Indicator rows of each plan file as it arrives."""
     out, ckpt, _ = _stream_dirs(spark, "plan-stream")
     t = tables(spark, folder)
-    return arrivals.ingest_files_stream(spark, f"{folder.rstrip('/')}/result_files.parquet", t.result_lines,
+    rows = arrivals.ingest_files_stream(spark, f"{folder.rstrip('/')}/result_files.parquet", t.result_lines,
                                         out, ckpt, "plan")
+    return rows.select(*reshape.PLAN_ROW_COLUMNS)
 
 
 def stream_store_series_stats(spark, folder):
     """Running statistics per stored series as readings are appended."""
     out, ckpt, _ = _stream_dirs(spark, "series-stream")
-    return arrivals.store_series_stats_stream(spark, f"{folder.rstrip('/')}/store_readings.parquet", out, ckpt)
+    stats = arrivals.store_series_stats_stream(spark, f"{folder.rstrip('/')}/store_readings.parquet", out, ckpt)
+    return stats.select(*store_reports.SCENARIO_SERIES, "readings", "nulls", "min_value", "max_value", "sum_value")
 
 
 def stream_incremental_load(spark, folder):

@@ -76,3 +76,19 @@ def test_second_run_with_all_skips_changes_nothing(spark, folder):
     ingest_directory(IngestPlan(t.result_files, t.result_lines, no_answers, store.scenarios, store.readings,
                                 store.indicators), store, on_violation="report")
     assert bag(store_with_keys(store), READING) == first
+
+
+def test_plan_stream_gives_the_batch_rows(spark, folder):
+    cols = ["duration", "scenario", "component", "zone", "indicator", "value", "unit", "alias"]
+    assert bag(jobs.stream_plan_ingest(spark, folder), cols) == bag(jobs.plans_to_rows(spark, folder), cols)
+
+
+def test_series_stats_stream_ends_like_the_batch_report(spark, folder):
+    cols = ["scenario_id", "component", "zone", "parameter", "readings", "nulls", "min_value", "max_value"]
+    streamed = jobs.stream_store_series_stats(spark, folder)
+    batch = jobs.scenario_series_stats(spark, folder)
+    assert bag(streamed, cols) == bag(batch, cols)
+    sums = {tuple(r[:4]): r[4] for r in streamed.select(*cols[:4], "sum_value").collect()}
+    for r in batch.select(*cols[:4], "sum_value").collect():
+        s = sums[tuple(r[:4])]
+        assert (s is None and r[4] is None) or abs(s - r[4]) <= 1e-9 * max(1.0, abs(r[4]))
