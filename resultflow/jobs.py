@@ -308,7 +308,7 @@ def incoming_vs_stored(spark, folder):
 
 
 def constraint_violations(spark, folder):
-    """Stored rows breaking the store's not-null, length, key and reference rules."""
+    """Stored rows breaking the store's not-null, length, primary-key and foreign-key rules."""
     s, r, i = stored(spark, folder)
     return _violations(s, r, i)
 
