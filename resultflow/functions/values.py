@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,20 +39,23 @@ def is_decimal_literal(raw: Column) -> Column:
     return F.coalesce(raw.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-# Offsets of less than 2,000 years either way keep a start in this era inside the timestamp range.
-MAX_OFFSET_MICROS = 2_000 * 365 * 86_400 * 1_000_000
-
-
 def seconds_to_timestamp(raw: Column, start: str) -> Column:
     """``start`` plus the number of seconds in ``raw``, exact to the microsecond.
 
     Fractions finer than a microsecond are cut towards the earlier instant;
     negative and fractional offsets are kept.  Null when the cell is missing or
-    not a decimal number, and when the instant lies outside the years a
-    timestamp can hold.
+    not a decimal number, and when the instant lies outside the years 1 to 9999
+    that a timestamp can hold.
     """
     seconds = F.trim(raw).try_cast("decimal(38,9)")
     micros = F.floor(seconds * F.lit(1_000_000)).try_cast("bigint")
     origin = F.lit(start).cast("timestamp_ntz")
-    representable = F.abs(micros) < F.lit(MAX_OFFSET_MICROS)
+    began, step = datetime.fromisoformat(start), timedelta(microseconds=1)
+    representable = micros.between((datetime.min - began) // step, (datetime.max - began) // step)
     return F.when(is_decimal_literal(raw) & representable, F.timestamp_add("MICROSECOND", micros, origin))
+
+
+def whole_hour(time: Column) -> Column:
+    """The start of a zone-free timestamp's hour, whatever the session's time zone."""
+    past = F.minute(time).cast("bigint") * 60_000_000 + F.extract(F.lit("SECOND"), time) * 1_000_000
+    return F.timestamp_add("MICROSECOND", -past.cast("bigint"), time)

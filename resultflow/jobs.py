@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultflow.operators import file_reports, pruning, reshape, scenarios, store_reports
-from resultflow.operators.quality import REPORT
+from resultflow.operators.quality import REPORT, check_before_write
 from resultflow.operators.quality import constraint_violations as _violations
 from resultflow.operators.typical_days import typical_day_clusters as _typical_days
 from resultflow.plans.ingest import (
-    IngestPlan, indicators_batch, indicators_with_keys, ingest_directory as _ingest, load_facts, readings_batch,
+    IngestPlan, indicators_batch, indicators_with_keys, ingest_directory as _ingest, load_facts, reading_slot, readings_batch,
     stage_facts, store_with_keys,
 )
 from resultflow.session import ensure_checkpoint_dir, new_work_dir
@@ -56,10 +56,11 @@ def ingest_plan(spark: SparkSession, folder: str, answers: DataFrame | None = No
     return IngestPlan(t.result_files, t.result_lines, t.load_answers if answers is None else answers, s, r, i)
 
 
-def store_copy(spark: SparkSession, folder: str, label: str) -> Store:
-    """A writable copy of the folder's store in a fresh work folder."""
-    s, r, i = stored(spark, folder)
-    return Store(spark, new_work_dir(spark, label)).create(s, r, i)
+def store_copy(spark: SparkSession, folder: str, label: str, *facts: str) -> Store:
+    """A writable copy of the folder's store in a fresh work folder; ``facts`` names the fact tables needed (default: both)."""
+    copied = dict(zip(("scenario", "readings", "indicators"), stored(spark, folder)))
+    return Store(spark, new_work_dir(spark, label)).create(
+        **{table: rows for table, rows in copied.items() if table == "scenario" or not facts or table in facts})
 
 
 # ---------------------------------------------------------------- listing
@@ -268,8 +269,7 @@ def assign_row_ids(spark, folder):
     batch = readings_batch(reshape.timeseries_to_long(rf, with_positions=True))
     _, r, _ = stored(spark, folder)
     top = r.agg(F.max("id")).first()[0] or 0
-    slot = (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
-    return scenarios.assign_row_ids(batch, int(top), slot, sizes=rf.slot_sizes("timeseries")).select(
+    return scenarios.assign_row_ids(batch, int(top), reading_slot(), sizes=rf.slot_sizes("timeseries")).select(
         "id", "time", "component", "zone", "parameter", "value", *KEY
     )
 
@@ -332,10 +332,10 @@ def export_csv(spark, folder):
 
 def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
     rf = result_folder(spark, folder)
-    store = store_copy(spark, folder, "store")
+    store = store_copy(spark, folder, "store", "readings" if kind == "timeseries" else "indicators")
     if kind == "timeseries":
         batch = readings_batch(reshape.timeseries_to_long(rf, with_positions=True))
-        table, slot = "readings", (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
+        table, slot = "readings", reading_slot()
     else:
         batch = indicators_batch(reshape.plans_to_rows(rf, with_source=True))
         table, slot = "indicators", F.col("line_no") - 1
@@ -343,6 +343,10 @@ def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
     if not new.isEmpty():
         store.append("scenario", new)
     staged = stage_facts(store, batch, table, slot, f"{store.root}/_staging-{table}", sizes=rf.slot_sizes(kind))
+    # Rows that break a rule, such as readings without a time, are part of the run: they are loaded and reported.
+    broken = check_before_write(store.scenarios, **{table: staged}, on_violation=REPORT)
+    if broken:
+        spark.createDataFrame(broken).write.parquet(f"{store.root}/_broken_rules")
     keys = staged.select(*KEY).distinct() if replace else staged.select(*KEY).limit(0)
     load_facts(store, staged, table, keys)
     return store_with_keys(store) if kind == "timeseries" else indicators_with_keys(store)
@@ -370,7 +374,7 @@ def load_plan_replace(spark, folder):
 
 def delete_scenarios(spark, folder, key: tuple[str, str] = ("1y", "base")):
     """Stored readings after removing every scenario id of one key."""
-    store = store_copy(spark, folder, "store")
+    store = store_copy(spark, folder, "store", "readings")
     ids = store.scenarios.where((F.col("duration") == key[0]) & (F.col("scenario") == key[1])).select(
         F.col("id").alias("scenario_id"))
     return store.rewrite_without("readings", ids)
@@ -382,7 +386,11 @@ def ingest_directory(spark, folder):
     plan = IngestPlan(*_ingest_inputs(spark, folder, store))
     # Readings with a missing Time cell break the store's not-null rule but are
     # part of the run's rows; they are loaded and reported, not dropped.
-    _ingest(plan, store, export_dir=f"{store.root}/export", on_violation=REPORT)
+    result = _ingest(plan, store, export_dir=f"{store.root}/export", on_violation=REPORT)
+    result.summary.write.parquet(f"{store.root}/export/summary")
+    result.rejects.write.parquet(f"{store.root}/export/rejected_files")
+    if result.violations:
+        spark.createDataFrame(result.violations).write.parquet(f"{store.root}/export/broken_rules")
     return store_with_keys(store)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from resultflow.functions.values import whole_hour
 from resultflow.operators.ranking import ordered_running_total
 
 SERIES = ["component", "zone", "parameter"]
@@ -168,7 +169,7 @@ def series_coverage(readings: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def hourly_gaps(readings: DataFrame) -> DataFrame:
     """Missing whole hours in each series between its first and last reading."""
-    hour = F.date_trunc("hour", F.col("time")).cast("timestamp_ntz")
+    hour = whole_hour(F.col("time"))
     per_hour = readings.withColumn("hour", hour).groupBy(*SCENARIO_SERIES, "hour").agg(
         F.count_if(F.col("time") != F.col("hour")).alias("_off")
     )
@@ -178,8 +179,8 @@ def hourly_gaps(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("present"),
         F.sum("_off").cast("bigint").alias("off_grid"),
     )
-    span = (F.unix_micros(F.col("last_hour").cast("timestamp")) - F.unix_micros(F.col("first_hour").cast("timestamp")))
-    expected = (span / F.lit(3_600_000_000)).cast("bigint") + 1
+    span = F.col("last_hour") - F.col("first_hour")
+    expected = F.extract(F.lit("DAY"), span).cast("bigint") * 24 + F.extract(F.lit("HOUR"), span) + 1
     return out.withColumn("expected", expected).withColumn("missing", F.col("expected") - F.col("present")).select(
         *SCENARIO_SERIES, "first_hour", "last_hour", "present", "expected", "missing", "off_grid"
     )

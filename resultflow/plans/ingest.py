@@ -162,6 +162,11 @@ class IngestResult:
     violations: list
 
 
+def reading_slot() -> F.Column:
+    """A reading's place among all cells of its file, as a 64-bit number."""
+    return (F.col("line_no").cast("bigint") - 1) * F.col("width") + (F.col("pos") - 1)
+
+
 def readings_batch(long_rows: DataFrame) -> DataFrame:
     """Long rows as reading rows keyed by (duration, scenario); unparsed parts 'nan', value coerced."""
     return long_rows.select(
@@ -192,7 +197,14 @@ def stage_facts(store: Store, batch: DataFrame, table: str, slot: F.Column, stag
 
 def load_facts(store: Store, staged: DataFrame, table: str, replace: DataFrame) -> None:
     """Replace the scenarios of ``replace`` keys that have staged rows; append the other staged rows."""
-    marked = staged.join(replace.withColumn("_replace", F.lit(True)), KEY, "left")
+    keys = replace.select(*KEY).distinct()
+    written = staged.select(*KEY, "scenario_id").distinct().join(keys, KEY)
+    # A key may have several ids in the store; rows under the ids not written now are replaced too.
+    others = (store.scenarios.join(written.select(*KEY).distinct(), KEY).select(F.col("id").alias("scenario_id"))
+              .join(written, "scenario_id", "left_anti").join(store.read(table), "scenario_id", "left_semi"))
+    if not others.isEmpty():
+        store.rewrite_without(table, others)
+    marked = staged.join(keys.withColumn("_replace", F.lit(True)), KEY, "left")
     to_replace = marked.where(F.col("_replace").isNotNull())
     to_append = marked.where(F.col("_replace").isNull())
     if not to_replace.isEmpty():
@@ -225,8 +237,7 @@ def ingest_directory(plan: IngestPlan, store: Store, export_dir: str | None = No
 
     run = uuid.uuid4().hex[:12]
     staging = f"{store.root.rstrip('/')}/_staging-{run}"
-    ts_slot = (F.col("line_no") - 1) * F.col("width") + (F.col("pos") - 1)
-    ts = stage_facts(store, readings_batch(long_rows), "readings", ts_slot, f"{staging}/readings",
+    ts = stage_facts(store, readings_batch(long_rows), "readings", reading_slot(), f"{staging}/readings",
                      sizes=plan.folder.slot_sizes("timeseries"))
     violations = check_before_write(store.scenarios, readings=ts, on_violation=on_violation)
     pl = None

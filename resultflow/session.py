@@ -74,6 +74,12 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file; tables written by Spark are folders."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(hpath))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so any store works."""
     jvm = spark.sparkContext._jvm

@@ -4,7 +4,8 @@ Fact tables are partitioned by ``scenario_id``.  Appending adds files;
 replacing a set of scenarios overwrites only the partitions present in the
 written rows (dynamic partition overwrite), which Spark commits at the end of
 the job, so a failed write leaves the old rows in place.  Removing scenarios
-rewrites the table into a new folder.
+writes the table to a new folder and notes it in the small table ``_moved``, where
+every reader of the store finds it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ INDICATOR_SCHEMA = (
 )
 SCHEMAS = {"scenario": SCENARIO_SCHEMA, "readings": READING_SCHEMA, "indicators": INDICATOR_SCHEMA}
 FACT_TABLES = ("readings", "indicators")
+MOVE_SCHEMA = "tbl string, folder string, turn int"
 
 
 def _columns(schema: str) -> list[str]:
@@ -42,20 +44,30 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 @dataclass
 class Store:
-    """Paths of the three tables under one root; ``paths`` may point a table elsewhere after a rewrite."""
+    """The three tables under one root, also as an earlier rewrite left them."""
 
     spark: SparkSession
     root: str
-    paths: dict = field(default_factory=dict)
+    folders: dict = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if exists(self.spark, self._moved):
+            moves = self.spark.read.schema(MOVE_SCHEMA).parquet(self._moved)
+            latest = moves.groupBy("tbl").agg(F.max_by("folder", "turn").alias("folder"), F.max("turn").alias("turn"))
+            self.folders = {row["tbl"]: (row["folder"], row["turn"]) for row in latest.collect()}
+
+    @property
+    def _moved(self) -> str:
+        return f"{self.root.rstrip('/')}/_moved"
 
     def path(self, table: str) -> str:
-        return self.paths.get(table, f"{self.root.rstrip('/')}/{table}")
+        return f"{self.root.rstrip('/')}/{self.folders.get(table, (table, 0))[0]}"
 
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
         if not exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return conform(self.spark.read.parquet(path), table)
+        return conform(self.spark.read.schema(SCHEMAS[table]).parquet(path), table)
 
     @property
     def scenarios(self) -> DataFrame:
@@ -73,11 +85,10 @@ class Store:
         w = conform(df, table).write
         return w.partitionBy("scenario_id") if table in FACT_TABLES else w
 
-    def create(self, scenarios: DataFrame, readings: DataFrame, indicators: DataFrame) -> "Store":
-        """Write all three tables, replacing whatever the root held."""
-        self._writer(scenarios, "scenario").mode("overwrite").parquet(self.path("scenario"))
-        self._writer(readings, "readings").mode("overwrite").parquet(self.path("readings"))
-        self._writer(indicators, "indicators").mode("overwrite").parquet(self.path("indicators"))
+    def create(self, **tables: DataFrame) -> "Store":
+        """Write the given tables (``scenario``, ``readings``, ``indicators``), replacing what they held."""
+        for table, rows in tables.items():
+            self._writer(rows, table).mode("overwrite").parquet(self.path(table))
         return self
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -96,9 +107,10 @@ class Store:
         every row.  Returns the rewritten table.
         """
         kept = self.read(table).join(scenario_ids.select("scenario_id").distinct(), "scenario_id", "left_anti")
-        target = f"{self.root.rstrip('/')}/{table}-{uuid.uuid4().hex[:8]}"
-        self._writer(kept, table).mode("errorifexists").parquet(target)
-        self.paths[table] = target
+        target, turn = f"{table}-{uuid.uuid4().hex[:8]}", self.folders.get(table, (table, 0))[1] + 1
+        self._writer(kept, table).mode("errorifexists").parquet(f"{self.root.rstrip('/')}/{target}")
+        self.spark.createDataFrame([(table, target, turn)], MOVE_SCHEMA).write.mode("append").parquet(self._moved)
+        self.folders[table] = target, turn
         return self.read(table)
 
     def max_id(self, table: str) -> int:

@@ -14,25 +14,27 @@ from pyspark.sql import functions as F
 
 from resultflow import DEFAULT_START
 from resultflow.functions.names import file_kind
+from resultflow.functions.values import whole_hour
 from resultflow.operators import reshape
 from resultflow.operators.scenarios import KEY
 from resultflow.plans.ingest import IngestPlan, ingest_directory
+from resultflow.session import is_file
 from resultflow.sinks.store import Store
 from resultflow.sources.folder import ResultFolder
 from resultflow.sources.listing import DEFAULT_FOLDER
 
-LISTING_SCHEMA = "file_id bigint, path string, size_bytes bigint, modified_at timestamp"
+LISTING_SCHEMA = "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz"
 READING_STREAM_SCHEMA = (
-    "id bigint, time timestamp, component string, zone string, parameter string, value double, scenario_id int"
+    "id bigint, time timestamp_ntz, component string, zone string, parameter string, value double, scenario_id int"
 )
 
 
 def _source(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet stream over a folder; a path ending in ``.parquet`` names one table file inside it."""
+    """A Parquet stream over a table, be it a folder or a single file."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet"):
+    if is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -66,7 +68,7 @@ def arrivals_hourly(spark: SparkSession, listing_path: str, out: str, checkpoint
     name = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
     listed = F.col("path").startswith(prefix) & name.rlike(r"^[^/]*\.csv$")
     kind = F.when(listed, file_kind(name)).otherwise(F.lit("other"))
-    hour = F.date_trunc("hour", F.col("modified_at")).cast("timestamp_ntz")
+    hour = whole_hour(F.col("modified_at"))
     agg = stream.groupBy(kind.alias("kind"), hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes")
     )
@@ -81,21 +83,22 @@ def ingest_files_stream(spark: SparkSession, listing_path: str, lines: DataFrame
                         files_per_trigger: int | None = None) -> DataFrame:
     """Turn each arriving time-series (or plan) file into pruned long rows (or indicator rows).
 
-    ``lines`` is the text-line table the listing refers to.  Output rows are
-    appended to the Parquet folder ``out``, one commit per micro-batch.
+    ``lines`` is the text-line table the listing refers to.  Each micro-batch
+    writes its own folder ``batch_id=<n>`` of ``out``, so a batch that is repeated
+    after a stop takes the place of its first attempt.
     """
     stream = read_listing_stream(spark, listing_path, files_per_trigger)
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         folder = ResultFolder(batch, lines, start)
         rows = reshape.timeseries_to_long(folder) if kind == "timeseries" else reshape.plans_to_rows(
             folder, with_source=True).drop("extra_cells")
-        rows.write.mode("append").parquet(out)
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def store_series_stats_stream(spark: SparkSession, readings_path: str, out: str, checkpoint: str) -> DataFrame:

@@ -43,7 +43,8 @@ def to_time(raw):
     if raw is None or not DEC.match(raw):
         return None
     micros = (Decimal(raw.strip()) * 1_000_000).to_integral_value(rounding="ROUND_FLOOR")
-    if abs(micros) >= 2_000 * 365 * 86_400 * 1_000_000:
+    step = dt.timedelta(microseconds=1)
+    if not (dt.datetime.min - START) // step <= micros <= (dt.datetime.max - START) // step:
         return None
     return START + dt.timedelta(microseconds=int(micros))
 
