@@ -15,7 +15,7 @@ TOKENS = 24          # minwise tokens kept per document, from which the paths ch
 TREES = 6            # independent trees; each finds a pair at the threshold with chance of about 3 in 4
 FIRST_DEPTH = 2      # tokens that documents must share before their node is looked at
 DEEPEST = 12         # nodes still too large at this depth are compared in blocks
-NODE_WORK = 60_000_000  # members times shingles of a node that is compared in one piece
+NODE_WORK = 200_000_000  # members times shingles of a node that is compared in one piece
 BLOCK_HUBS = 48      # documents of a node that are compared with all its blocks
 
 
