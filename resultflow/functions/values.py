@@ -59,3 +59,9 @@ def whole_hour(time: Column) -> Column:
     """The start of a zone-free timestamp's hour, whatever the session's time zone."""
     past = F.minute(time).cast("bigint") * 60_000_000 + F.extract(F.lit("SECOND"), time) * 1_000_000
     return F.timestamp_add("MICROSECOND", -past.cast("bigint"), time)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from one zone-free timestamp to a later one."""
+    span = end - start
+    return (F.extract(F.lit("DAY"), span).cast("bigint") * 24 + F.extract(F.lit("HOUR"), span)).cast("bigint")

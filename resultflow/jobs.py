@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultflow.operators import file_reports, pruning, reshape, scenarios, store_reports
+from resultflow.operators import file_reports, merged_reports, pruning, reshape, scenarios, store_reports
 from resultflow.operators.quality import REPORT, check_before_write
 from resultflow.operators.quality import constraint_violations as _violations
 from resultflow.operators.typical_days import typical_day_clusters as _typical_days
@@ -483,6 +483,41 @@ def typical_day_clusters(spark, folder):
     return _typical_days(_readings(spark, folder))
 
 
+def _profiles(spark, folder):
+    return conform(tables(spark, folder).store_profiles, "readings")
+
+
+def _merged(spark, folder):
+    return merged_reports.merge_readings(_readings(spark, folder), _profiles(spark, folder))
+
+
+def merge_readings(spark, folder):
+    """Both reading tables as one, written as a table of its own, with one reading per scenario, time and series."""
+    merged, path = _merged(spark, folder), new_work_dir(spark, "merged-readings")
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def series_ramp_rates(spark, folder):
+    """Largest rise and fall between consecutive readings of each series per scenario."""
+    return merged_reports.series_ramp_rates(_merged(spark, folder))
+
+
+def scenario_diff_readings(spark, folder, first: tuple[str, str] = ("1y", "base"), second: tuple[str, str] = ("1y", "low")):
+    """Readings that two scenario keys share, side by side with their difference."""
+    return merged_reports.scenario_diff_readings(_merged(spark, folder), stored(spark, folder)[0], first, second)
+
+
+def operating_periods(spark, folder):
+    """Continuous running periods of every plant per scenario."""
+    return merged_reports.operating_periods(_merged(spark, folder))
+
+
+def fill_hourly_gaps(spark, folder):
+    """Every stored plant profile with one value per hour."""
+    return merged_reports.fill_hourly_gaps(_profiles(spark, folder))
+
+
 # ---------------------------------------------------------------- streams
 def _stream_dirs(spark, label):
     root = new_work_dir(spark, label)

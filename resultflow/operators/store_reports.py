@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from resultflow.functions.values import whole_hour
+from resultflow.functions.values import hours_between, whole_hour
 from resultflow.operators.ranking import ordered_running_total
 
 SERIES = ["component", "zone", "parameter"]
@@ -179,8 +179,7 @@ def hourly_gaps(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("present"),
         F.sum("_off").cast("bigint").alias("off_grid"),
     )
-    span = F.col("last_hour") - F.col("first_hour")
-    expected = F.extract(F.lit("DAY"), span).cast("bigint") * 24 + F.extract(F.lit("HOUR"), span) + 1
+    expected = hours_between(F.col("first_hour"), F.col("last_hour")) + 1
     return out.withColumn("expected", expected).withColumn("missing", F.col("expected") - F.col("present")).select(
         *SCENARIO_SERIES, "first_hour", "last_hour", "present", "expected", "missing", "off_grid"
     )
