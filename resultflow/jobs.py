@@ -45,9 +45,10 @@ def stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Data
             conform(t.store_indicators, "indicators"))
 
 
-def result_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> ResultFolder:
+def result_folder(spark: SparkSession, folder: str, kind: str | None = "timeseries") -> ResultFolder:
+    """The folder's files of one kind, or of both with None."""
     t = tables(spark, folder)
-    return ResultFolder(t.result_files, t.result_lines, files=files)
+    return ResultFolder(t.result_files, t.result_lines, kind=kind)
 
 
 def ingest_plan(spark: SparkSession, folder: str, answers: DataFrame | None = None) -> IngestPlan:
@@ -100,12 +101,12 @@ def scan_wide_csv(spark, folder):
 
 def scan_plan_csv(spark, folder):
     """String rows of every plan file, addressed by header name."""
-    return file_reports.scan_plan_csv(result_folder(spark, folder))
+    return file_reports.scan_plan_csv(result_folder(spark, folder, "plan"))
 
 
 def reject_bad_files(spark, folder):
     """Time-series and plan files that contribute no rows, with the reason."""
-    return result_folder(spark, folder).rejects
+    return result_folder(spark, folder, None).rejects
 
 
 def series_catalog(spark, folder):
@@ -130,7 +131,7 @@ def coerce_value(spark, folder):
 
 def split_model(spark, folder):
     """Component and zone of each plan row's Model."""
-    return file_reports.split_model_report(result_folder(spark, folder))
+    return file_reports.split_model_report(result_folder(spark, folder, "plan"))
 
 
 def header_families(spark, folder):
@@ -197,7 +198,7 @@ def timeseries_to_long_positional(spark, folder):
 
 def plans_to_rows(spark, folder):
     """Indicator rows of every accepted plan file."""
-    return reshape.plans_to_rows(result_folder(spark, folder))
+    return reshape.plans_to_rows(result_folder(spark, folder, "plan"))
 
 
 def conform_timeseries(spark, folder):
@@ -207,13 +208,12 @@ def conform_timeseries(spark, folder):
 
 def conform_plan(spark, folder):
     """Plan rows in the stored indicator layout."""
-    return reshape.conform_plan(reshape.plans_to_rows(result_folder(spark, folder)))
+    return reshape.conform_plan(reshape.plans_to_rows(result_folder(spark, folder, "plan")))
 
 
 def time_range(spark, folder):
     """First and last time, rows and kept series per accepted time-series file."""
-    long_rows = reshape.timeseries_to_long(result_folder(spark, folder), with_positions=True)
-    return file_reports.time_range(long_rows)
+    return file_reports.time_range(result_folder(spark, folder))
 
 
 def preview_rows(spark, folder):
@@ -232,8 +232,7 @@ def cross_file_identical_series(spark, folder):
 # ---------------------------------------------------------------- scenarios and decisions
 def distinct_scenarios(spark, folder):
     """Scenario keys of this run's long and plan rows with row counts."""
-    rf = result_folder(spark, folder)
-    return scenarios.distinct_scenarios(reshape.timeseries_to_long(rf), reshape.plans_to_rows(rf))
+    return scenarios.distinct_scenarios(reshape.row_counts(result_folder(spark, folder, None)))
 
 
 def loaded_scenarios(spark, folder):
@@ -244,17 +243,16 @@ def loaded_scenarios(spark, folder):
 
 def upsert_scenarios(spark, folder):
     """The scenario table extended with this run's new keys."""
-    rf = result_folder(spark, folder)
-    keys = scenarios.distinct_scenarios(reshape.timeseries_to_long(rf), reshape.plans_to_rows(rf))
+    keys = distinct_scenarios(spark, folder)
     s, _, _ = stored(spark, folder)
     return scenarios.upsert_scenarios(s, keys)
 
 
 def attach_scenario_id(spark, folder):
     """Conformed long rows with the id of their scenario key."""
-    rf = result_folder(spark, folder)
+    rf = result_folder(spark, folder, None)
     long_rows = reshape.timeseries_to_long(rf)
-    keys = scenarios.distinct_scenarios(long_rows, reshape.plans_to_rows(rf))
+    keys = scenarios.distinct_scenarios(reshape.row_counts(rf))
     s, _, _ = stored(spark, folder)
     table = scenarios.upsert_scenarios(s, keys).drop("is_new")
     rows = reshape.conform_timeseries(long_rows)
@@ -331,7 +329,7 @@ def export_csv(spark, folder):
 
 
 def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
-    rf = result_folder(spark, folder)
+    rf = result_folder(spark, folder, kind)
     store = store_copy(spark, folder, "store", "readings" if kind == "timeseries" else "indicators")
     if kind == "timeseries":
         batch = readings_batch(reshape.timeseries_to_long(rf, with_positions=True))
@@ -339,7 +337,7 @@ def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
     else:
         batch = indicators_batch(reshape.plans_to_rows(rf, with_source=True))
         table, slot = "indicators", F.col("line_no") - 1
-    new = scenarios.new_scenario_rows(store.scenarios, batch.select(*KEY).distinct()).checkpoint(eager=True)
+    new = scenarios.new_scenario_rows(store.scenarios, reshape.row_counts(rf).where("rows > 0").select(*KEY).distinct()).checkpoint(eager=True)
     if not new.isEmpty():
         store.append("scenario", new)
     staged = stage_facts(store, batch, table, slot, f"{store.root}/_staging-{table}", sizes=rf.slot_sizes(kind))

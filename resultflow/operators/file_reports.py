@@ -9,6 +9,7 @@ from resultflow.functions.hashing import PIECES, piece_sums
 from resultflow.functions.names import split_model
 from resultflow.functions.values import coerce_double
 from resultflow.operators.ranking import previous_non_null, rank_in_sequence
+from resultflow.operators.reshape import row_counts
 from resultflow.sources.folder import ResultFolder
 from resultflow.sources.listing import result_files
 
@@ -91,14 +92,11 @@ def missing_value_report(folder: ResultFolder) -> DataFrame:
     )
 
 
-def time_range(long_rows: DataFrame) -> DataFrame:
-    """Earliest and latest time, row count and kept series per file of the long rows."""
-    return long_rows.groupBy("file_id").agg(
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.count(F.lit(1)).alias("long_rows"),
-        F.count_distinct("pos").alias("series"),
-    )
+def time_range(folder: ResultFolder) -> DataFrame:
+    """Earliest and latest time, long rows after pruning and surviving series per file that has rows."""
+    times = time_lines(folder).groupBy("file_id").agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    counts = row_counts(folder).where((F.col("kind") == "timeseries") & (F.col("rows") > 0))
+    return counts.join(times, "file_id").select("file_id", "first_time", "last_time", F.col("rows").alias("long_rows"), "series")
 
 
 def preview_rows(long_rows: DataFrame, n: int = 10) -> DataFrame:
@@ -168,10 +166,6 @@ def scenario_key_variants(scenarios: DataFrame, manifest: DataFrame) -> DataFram
     ).where(F.size("variants") >= 2)
 
 
-def seconds_to_timestamp_report(folder: ResultFolder) -> DataFrame:
-    return time_lines(folder)
-
-
 def series_catalog(folder: ResultFolder) -> DataFrame:
     return folder.series_catalog.select(
         "file_id", "pos", "name", "component", "zone", "parameter", "grp", F.col("group_size").cast("bigint")

@@ -2,8 +2,7 @@
 
 A frame with one row per file grows with the number of files, so it is
 broadcast only after its size has been measured.  Beyond the limit the join is
-a shuffle join, except for files with very many lines: those few are split off
-and broadcast, so that no single file ends up in one task.
+a shuffle join, whose oversized partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# A file counts as hot when it holds more lines than this share of all lines.
-HOT_SHARE = 1.0 / 512
-HOT_MIN_LINES = 1_000_000
 
 
 def broadcast_limit(spark) -> int:
@@ -45,26 +41,12 @@ def estimated_bytes(small: DataFrame) -> int:
     return int(total or 0)
 
 
-def join_file_frame(big: DataFrame, small: DataFrame, key: str = "file_id", how: str = "inner",
-                    line_counts: DataFrame | None = None) -> DataFrame:
+def join_file_frame(big: DataFrame, small: DataFrame, key: str = "file_id", how: str = "inner") -> DataFrame:
     """Join row-level ``big`` with ``small``, which holds one row per ``key``.
 
     ``small`` should be materialised (checkpointed) already, because its size is
-    measured here.  ``line_counts`` (key, lines) is consulted only when the frame
-    is too large to broadcast; then keys with many rows are broadcast separately
-    and the rest go through a shuffle join.
+    measured here.
     """
-    spark = big.sparkSession
-    limit = broadcast_limit(spark)
-    if estimated_bytes(small) <= limit:
-        return big.join(F.broadcast(small), key, how)
-    if line_counts is None or how not in ("inner", "left_semi"):
-        return big.join(small, key, how)
-    total = line_counts.agg(F.sum("lines")).first()[0] or 0
-    threshold = max(HOT_MIN_LINES, int(total * HOT_SHARE))
-    hot_keys = line_counts.where(F.col("lines") > threshold).select(key)
-    hot = small.join(hot_keys, key, "left_semi")
-    cold = small.join(hot_keys, key, "left_anti")
-    if estimated_bytes(hot) > limit:
-        return big.join(small, key, how)
-    return big.join(F.broadcast(hot), key, how).unionByName(big.join(cold, key, how))
+    if estimated_bytes(small) <= broadcast_limit(big.sparkSession):
+        small = F.broadcast(small)
+    return big.join(small, key, how)

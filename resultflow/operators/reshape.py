@@ -30,7 +30,7 @@ def timeseries_to_long(folder: ResultFolder, remove_duplicates: bool = True, rem
 
 def unpivot_series(folder: ResultFolder) -> DataFrame:
     """Every series and data line of accepted time-series files as a row, without pruning."""
-    series = folder.series_profile.select("file_id", "pos", "name", "component", "zone", "parameter")
+    series = folder.series_catalog.select("file_id", "pos", "name", "component", "zone", "parameter")
     return folder.cells(series).select(
         "file_id", "line_no", "pos", "time", "component", "zone", "parameter", "raw"
     )
@@ -43,8 +43,19 @@ def scan_wide_csv(folder: ResultFolder) -> DataFrame:
     return folder.cells(series, files).select("file_id", "line_no", "pos", "name", "time_raw", "raw")
 
 
-def coerce_values(long_rows: DataFrame) -> DataFrame:
-    return long_rows.withColumn("value", coerce_double(F.col("raw")))
+def row_counts(folder: ResultFolder, remove_duplicates: bool = True, remove_zeros: bool = True,
+               match: str = MULTISET) -> DataFrame:
+    """Rows that each accepted file gives after pruning: data lines times surviving ``series`` (plan files: data lines).
+
+    The counts follow from the file and series profiles; no cell is emitted for them.
+    """
+    files = folder.file_info.where(F.col("reason").isNull()).select(
+        "file_id", "kind", "name", "duration", "scenario", "data_lines")
+    kept = kept_series(folder.series_profile, remove_duplicates, remove_zeros, match).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("series"))
+    series = F.when(F.col("kind") == "plan", 1).otherwise(F.coalesce("series", F.lit(0)))
+    return files.join(kept, "file_id", "left").withColumn("series", series.cast("bigint")).withColumn(
+        "rows", (F.col("data_lines") * F.col("series")).cast("bigint")).drop("data_lines")
 
 
 def plans_to_rows(folder: ResultFolder, with_source: bool = False) -> DataFrame:

@@ -14,16 +14,15 @@ UPLOAD, SKIP, REPLACE = "upload", "skip", "replace"
 REPLACE_ANSWER = "r"
 
 
-def distinct_scenarios(long_rows: DataFrame, plan_rows: DataFrame) -> DataFrame:
-    """Distinct (duration, scenario) keys of a run with row counts per kind."""
-    ts = long_rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("ts_rows"))
-    pl = plan_rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("plan_rows"))
-    both = ts.join(pl, KEY, "full")
-    return both.select(
-        *KEY,
-        F.coalesce("ts_rows", F.lit(0)).cast("bigint").alias("ts_rows"),
-        F.coalesce("plan_rows", F.lit(0)).cast("bigint").alias("plan_rows"),
-    )
+def distinct_scenarios(counts: DataFrame) -> DataFrame:
+    """Distinct (duration, scenario) keys that a run has rows for, with row counts per kind.
+
+    ``counts`` has kind, duration, scenario and rows, one row per file.
+    """
+    def of(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("rows")).otherwise(0)).cast("bigint")
+
+    return counts.where(F.col("rows") > 0).groupBy(*KEY).agg(of("timeseries").alias("ts_rows"), of("plan").alias("plan_rows"))
 
 
 def scenario_ids(scenarios: DataFrame) -> DataFrame:
@@ -101,12 +100,10 @@ def split_replace_append(rows: DataFrame, policy: DataFrame, kind: str = "timese
 
 def new_scenario_rows(scenarios: DataFrame, keys: DataFrame, n_buckets: int = 16) -> DataFrame:
     """Scenario rows for incoming keys that no stored row has, with fresh ids above every stored id."""
-    spark = scenarios.sparkSession
     top = scenarios.agg(F.max("id")).first()[0]
     base = int(top) if top is not None else 0
     new = keys.select(*KEY).distinct().join(scenarios.select(*KEY), KEY, "left_anti")
     numbered = keyed_offsets(new, KEY, F.lit(1), n_buckets)
-    del spark
     return numbered.select((F.lit(base) + F.col("offset") + 1).cast("int").alias("id"), *KEY)
 
 

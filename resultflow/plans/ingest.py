@@ -85,15 +85,13 @@ class IngestPlan:
         """Plan rows of processed files, with their source columns."""
         return reshape.plans_to_rows(self.folder, with_source=True)
 
+    @cached_property
+    def row_counts(self) -> DataFrame:
+        return reshape.row_counts(self.folder, **self.flags)
+
     def rows_per_file(self) -> DataFrame:
         """Rows produced per processed file (kind, file_id, rows); files producing none count 0."""
-        ts = self.long_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        pl = self.plan_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        produced = ts.unionByName(pl)
-        processed = self.folder.file_info.where(F.col("reason").isNull()).select("file_id", "kind", "name")
-        return processed.join(produced, "file_id", "left").select(
-            "kind", "file_id", "name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-        )
+        return self.row_counts.select("kind", "file_id", "name", "rows")
 
     def run_summary(self) -> DataFrame:
         """Per kind: files found, to process after skips, rejected, processed, and rows produced."""
@@ -229,7 +227,7 @@ def ingest_directory(plan: IngestPlan, store: Store, export_dir: str | None = No
         names = export.extra_column_names(plan_rows)
         export.write_csv(export.plan_export_frame(plan_rows, names), f"{export_dir}/plan")
 
-    keys = long_rows.select(*KEY).unionByName(plan_rows.select(*KEY)).distinct()
+    keys = plan.row_counts.where(F.col("rows") > 0).select(*KEY).distinct()
     new = new_scenario_rows(store.scenarios, keys).checkpoint(eager=True)
     check_before_write(new)
     if not new.isEmpty():

@@ -5,13 +5,13 @@ text lines (file_id, line_no, line).  A file's content is its distinct
 (line_no, line) in line order.  Every file has its own header, so cells are
 addressed by (file, header position) and nothing assumes a shared layout.
 
-Reading happens in two passes over the lines.  The first pass splits every
-non-blank line into fields and aggregates per (file, position), with map-side
-partial aggregation, into a small profile: the header line of each file,
-line and field counts, and per position the counts and hash sums that typing,
-constant detection and duplicate detection need.  The header line's own
-contribution is subtracted afterwards, so the pass needs no header up front.
-The second pass reads the lines again and emits the cells that are wanted.
+Reading goes from cheap to dear, and stops where a question is answered.  First
+the header line of each file is found.  Then every line is counted and its Time
+cell checked, which decides what is rejected.  Only pruning needs the third
+step: cells of accepted time-series files are aggregated per (file, position),
+with map-side partial aggregation, into the counts and hash sums that typing,
+constant detection and duplicate detection need.  Last, the wanted cells are
+emitted.
 No step gathers a whole file into one task.
 """
 
@@ -29,6 +29,7 @@ from resultflow.functions.names import pruning_group, series_name_parts
 from resultflow.functions.text import cell, is_blank, missing_to_null, split_fields
 from resultflow.functions.values import (
     coerce_double,
+    is_decimal_literal,
     normalized_double,
     seconds_to_timestamp,
 )
@@ -50,13 +51,11 @@ def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
     present = raw.isNotNull()
     has_value = value.isNotNull()
     lowered = F.lower(raw)
-    decimal = has_value & (F.instr(lowered, "n") == 0)
-    integer = decimal & (F.instr(raw, ".") == 0) & (F.instr(lowered, "e") == 0)
+    integer = has_value & (F.instr(lowered, "n") == 0) & (F.instr(raw, ".") == 0) & (F.instr(lowered, "e") == 0)
     out = {
         "missing": F.when(~present, 1).otherwise(0),
         "text": F.when(present & ~has_value, 1).otherwise(0),
         "ints": F.when(integer, 1).otherwise(0),
-        "nondec": F.when(present & ~F.coalesce(decimal, F.lit(False)), 1).otherwise(0),
         "zeros": F.when(value == 0, 1).otherwise(0),
         "ones": F.when(value == 1, 1).otherwise(0),
     }
@@ -72,7 +71,7 @@ def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
     return out
 
 
-_COUNTS = ["missing", "text", "ints", "nondec", "zeros", "ones"]
+_COUNTS = ["missing", "text", "ints", "zeros", "ones"]
 _HASHES = [f"{h}_{k}" for h in ("h_num", "h_txt", "hp_num", "hp_txt") for k in range(_PIECES)]
 
 
@@ -108,18 +107,20 @@ class ResultFolder:
 
     ``listing``: file_id, path, size_bytes, modified_at.  ``lines``: file_id,
     line_no, line.  ``files`` optionally restricts the files read (a frame with
-    file_id), for instance to files that are not skipped.  Derived per-file and
+    file_id), for instance to files that are not skipped, and ``kind`` to
+    'timeseries' or 'plan' files, so that lines of the other kind are never split.  Derived per-file and
     per-series frames are checkpointed when first needed.
     """
 
     def __init__(self, listing: DataFrame, lines: DataFrame, start: str = DEFAULT_START,
-                 folder: str = DEFAULT_FOLDER, files: DataFrame | None = None):
+                 folder: str = DEFAULT_FOLDER, files: DataFrame | None = None, kind: str | None = None):
         self.spark = listing.sparkSession
         self.listing = listing
         self.raw_lines = lines.select("file_id", "line_no", "line")
         self.start = start
         self.folder = folder
         self.only = files
+        self.kind = kind
 
     # ------------------------------------------------------------------ listing
     @cached_property
@@ -130,6 +131,8 @@ class ResultFolder:
     def candidates(self) -> DataFrame:
         """Time-series and plan files to read (file_id, kind, duration, scenario, name, modified_at)."""
         files = result_files(self.manifest)
+        if self.kind is not None:
+            files = files.where(F.col("kind") == self.kind)
         if self.only is not None:
             files = files.join(self.only.select("file_id").distinct(), "file_id", "left_semi")
         return files.select("file_id", "kind", "name", "duration", "scenario", "modified_at").checkpoint(eager=True)
@@ -141,71 +144,44 @@ class ResultFolder:
         aggregation without a string buffer and lets it run hash-based.
         """
         small = files.select("file_id", "kind")
-        joined = join_file_frame(self.raw_lines, small, line_counts=None)
+        joined = join_file_frame(self.raw_lines, small)
         return joined.select("file_id", "kind", "line_no", "line").distinct()
 
-    # ------------------------------------------------------------------ pass 1
-    @cached_property
-    def position_profile(self) -> DataFrame:
-        """Aggregates per (file_id, kind, pos) over every non-blank line, header included.
-
-        pos 0 holds per-line figures: the number of lines ``n``, the first line
-        number ``header_line_no`` and the largest field count ``max_fields``.
-        pos 1.. hold per-cell sums of time-series files.  It is one hash
-        aggregation with fixed-width buffers over one shuffle of the distinct
-        lines: every line contributes a pos 0 entry, time-series lines also one
-        entry per field.
-        """
-        lines = self.distinct_lines(self.candidates).where(~is_blank(F.col("line")))
-        fields = split_fields(F.col("line"))
-        entries = F.when(
-            F.col("kind") == "timeseries", F.concat(F.array(F.lit(None).cast("string")), fields)
-        ).otherwise(F.array(F.lit(None).cast("string")))
-        # Per-line values are computed before the explode, in their own
-        # projection; computed beside it they would be evaluated again for
-        # every cell, and every cell row would carry the whole line.
-        per_line = lines.select(
-            "file_id", "kind", "line_no",
-            F.size(fields).alias("n_fields"),
-            F.xxhash64("line_no", "line").alias("line_key"),
-            entries.alias("entries"),
-        )
-        cells = per_line.select(
-            "file_id", "kind", "line_no", "n_fields", "line_key",
-            F.posexplode("entries").alias("pos", "field"),
-        )
-        m = _cell_measures(missing_to_null(F.col("field")), F.col("line_key"))
-        measured = cells.select(
-            "file_id", "kind", "pos",
-            F.when(F.col("pos") == 0, F.col("line_no")).alias("line_no"),
-            F.when(F.col("pos") == 0, F.col("n_fields")).alias("n_fields"),
-            *[expr.alias(name) for name, expr in m.items()],
-        )
-        profile = measured.groupBy("file_id", "kind", "pos").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("line_no").alias("header_line_no"),
-            F.max("line_no").alias("last_line_no"),
-            F.max("n_fields").alias("max_fields"),
-            *[F.sum(name).cast("bigint").alias(name) for name in _COUNTS + _HASHES],
-        )
-        return self._materialize(profile)
-
+    # ------------------------------------------------------------------ headers and lines
     @cached_property
     def header_lines(self) -> DataFrame:
         """The header text of every candidate file with a non-blank line (file_id, header_line_no, header_line).
 
         The header is the first non-blank line; where one line number holds
-        several texts, the smallest text.  It is found by a broadcast join of the
-        lines with the per-file first line numbers, so only header rows reach the
-        aggregation over text.
+        several texts, the smallest text.  Finding the line numbers first keeps
+        all other text out of the aggregation.
         """
-        firsts = self.position_profile.where(F.col("pos") == 0).select("file_id", "header_line_no")
-        candidates = self.raw_lines.where(~is_blank(F.col("line")))
-        joined = join_file_frame(candidates, firsts, line_counts=None)
+        lines = join_file_frame(self.raw_lines, self.candidates.select("file_id")).where(~is_blank(F.col("line")))
+        firsts = self._materialize(lines.groupBy("file_id").agg(F.min("line_no").alias("header_line_no")))
         return self._materialize(
-            joined.where(F.col("line_no") == F.col("header_line_no"))
-            .groupBy("file_id", "header_line_no")
-            .agg(F.min("line").alias("header_line"))
+            join_file_frame(lines, firsts).where(F.col("line_no") == F.col("header_line_no"))
+            .groupBy("file_id", "header_line_no").agg(F.min("line").alias("header_line"))
+        )
+
+    def line_counts(self, headers: DataFrame) -> DataFrame:
+        """Per file: number of data lines, last line number, largest field count and number of bad Time cells.
+
+        Copies of a line are told apart from other lines by a hash, so only
+        numbers are shuffled, no text.
+        """
+        files = self._materialize(headers.where(F.col("header_line").isNotNull())
+                                  .select("file_id", "header_line_no", "time_pos"))
+        lines = join_file_frame(self.raw_lines, files).where(
+            (F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line"))
+        ).withColumn("fields", split_fields(F.col("line")))
+        time = cell(F.col("fields"), F.col("time_pos"))
+        measured = lines.select(
+            "file_id", "line_no", F.xxhash64("line").alias("text"), F.size("fields").alias("n_fields"),
+            F.when(time.isNotNull() & ~is_decimal_literal(time), 1).otherwise(0).alias("bad_time"),
+        ).distinct()
+        return measured.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("data_lines"), F.max("line_no").alias("last_line_no"),
+            F.max("n_fields").alias("max_fields"), F.sum("bad_time").alias("bad_times"),
         )
 
     def _materialize(self, df: DataFrame) -> DataFrame:
@@ -216,10 +192,7 @@ class ResultFolder:
     @cached_property
     def file_info(self) -> DataFrame:
         """One row per candidate file: header, named fields, data-line count and reject reason."""
-        p0 = self.position_profile.where(F.col("pos") == 0).select(
-            "file_id", F.col("n").alias("nonblank_lines"), "last_line_no", "max_fields",
-        ).join(self.header_lines, "file_id", "left")
-        info = self.candidates.join(p0, "file_id", "left")
+        info = self.candidates.join(self.header_lines, "file_id", "left")
         is_plan = F.col("kind") == "plan"
         is_ts = F.col("kind") == "timeseries"
         fields = F.when(F.col("header_line").isNotNull(), split_fields(F.col("header_line")))
@@ -227,7 +200,6 @@ class ResultFolder:
         info = info.withColumn("n_header", F.coalesce(F.size("header_fields"), F.lit(0)))
         info = info.withColumn("named", F.when(F.col("header_line").isNotNull(),
                                               _named_fields(F.col("header_fields"), is_plan)))
-        info = info.withColumn("data_lines", F.greatest(F.coalesce(F.col("nonblank_lines") - 1, F.lit(0)), F.lit(0)))
         info = info.withColumn("time_pos", F.when(is_ts, _first_pos(F.col("named"), TIME_COLUMN)))
         info = info.withColumn(
             "series", F.when(is_ts, F.filter(F.col("named"), lambda x: x["name"] != TIME_COLUMN))
@@ -237,22 +209,17 @@ class ResultFolder:
         info = info.withColumn(
             "extras", F.when(is_plan, F.filter(F.col("named"), lambda x: ~x["name"].isin(PLAN_COLUMNS)))
         )
-        time_stats = self.position_profile.select(
-            "file_id", F.col("pos").alias("time_pos"), F.col("nondec").alias("_time_nondec"),
-            F.col("n").alias("_time_n"),
-        )
-        info = info.join(time_stats, ["file_id", "time_pos"], "left")
-        # The header line itself counts once among the non-decimal Time cells.
-        bad_times = F.coalesce(F.col("_time_nondec"), F.lit(0)) - F.lit(1)
+        info = info.join(self.line_counts(info), "file_id", "left").withColumn(
+            "data_lines", F.coalesce("data_lines", F.lit(0)))
         reason = (
             F.when(F.col("header_line").isNull(), F.lit("empty"))
             .when(is_ts & F.col("time_pos").isNull(), F.lit("no_time"))
             .when(is_plan & F.col("model_pos").isNull(), F.lit("no_model"))
             .when(is_plan & F.exists(F.col("named"), lambda x: x["name"].isin(PLAN_FORBIDDEN)), F.lit("zone_column"))
             .when(F.col("max_fields") > F.col("n_header"), F.lit("long_row"))
-            .when(is_ts & (bad_times > 0), F.lit("bad_time"))
+            .when(is_ts & (F.col("bad_times") > 0), F.lit("bad_time"))
         )
-        info = info.withColumn("reason", reason).drop("_time_nondec", "_time_n")
+        info = info.withColumn("reason", reason).drop("bad_times")
         return info.checkpoint(eager=True)
 
     @cached_property
@@ -271,7 +238,7 @@ class ResultFolder:
         without reading the rows again.
         """
         files = self.accepted(kind)
-        last = F.coalesce(F.col("last_line_no").cast("bigint"), F.lit(0))
+        last = F.coalesce(F.col("last_line_no"), F.col("header_line_no")).cast("bigint")
         size = last * F.col("n_header") if kind == "timeseries" else last
         return files.select("file_id", size.alias("size"))
 
@@ -289,10 +256,8 @@ class ResultFolder:
     def catalog_of(self, files: DataFrame) -> DataFrame:
         """Series rows (file_id, pos, name, name parts, grp, group_size, n_series) of the given files."""
         cat = files.select(
-            "file_id", "header_line_no", "header_line", "header_fields", "data_lines",
-            F.explode("series").alias("s"),
-        ).select("file_id", "header_line_no", "header_line", "header_fields", "data_lines",
-                 F.col("s.pos").alias("pos"), F.col("s.name").alias("name"))
+            "file_id", "data_lines", F.explode("series").alias("s"),
+        ).select("file_id", "data_lines", F.col("s.pos").alias("pos"), F.col("s.name").alias("name"))
         component, zone, parameter = series_name_parts(F.col("name"))
         cat = (
             cat.withColumn("component", component)
@@ -307,24 +272,28 @@ class ResultFolder:
             .withColumn("n_series", F.count(F.lit(1)).over(w_file))
         )
 
+    def position_sums(self) -> DataFrame:
+        """Sums per (file_id, pos) over the cells of accepted time-series files, and their number ``n``.
+
+        One hash aggregation with fixed-width buffers over one shuffle of the
+        distinct lines.
+        """
+        files = self.accepted("timeseries").select("file_id", "kind", "header_line_no")
+        # Per-line values are computed before the explode, in their own projection; computed
+        # beside it they would be evaluated again for every cell.
+        per_line = self.data_lines(files).select("file_id", F.xxhash64("line_no", "line").alias("line_key"), "fields")
+        cells = per_line.select("file_id", "line_key", F.posexplode("fields").alias("pos", "field"))
+        measures = _cell_measures(missing_to_null(F.col("field")), F.col("line_key"))
+        return cells.select("file_id", (F.col("pos") + 1).alias("pos"), *[m.alias(name) for name, m in measures.items()]).groupBy(
+            "file_id", "pos").agg(F.count(F.lit(1)).alias("n"),
+                                  *[F.sum(name).cast("bigint").alias(name) for name in _COUNTS + _HASHES])
+
     @cached_property
     def series_profile(self) -> DataFrame:
         """Per series: type, missing and text counts, constant flags and duplicate classes."""
-        cat = self.series_catalog
-        header_raw = missing_to_null(F.get(F.col("header_fields"), F.col("pos") - 1))
-        header_key = F.xxhash64(F.col("header_line_no"), F.col("header_line"))
-        hm = _cell_measures(header_raw, header_key)
-        cat = cat.withColumns({
-            **{"_h_" + name: hm[name] for name in _COUNTS},
-            **{"_h_" + name: F.coalesce(hm[name], F.lit(0)).cast("bigint") for name in _HASHES},
-        })
-        prof = self.position_profile.where(F.col("kind") == "timeseries").drop("kind", "header_line_no", "last_line_no", "max_fields")
-        joined = cat.join(prof, ["file_id", "pos"], "left")
-        present = F.coalesce(F.col("n"), F.lit(1)) - 1
-        out = joined.withColumn("present", present).withColumns(
-            {name: F.coalesce(F.col(name), F.lit(0)) - F.col("_h_" + name) for name in _COUNTS + _HASHES}
-        )
-        out = out.withColumn("missing", F.col("missing") + F.col("data_lines") - F.col("present"))
+        joined = self.series_catalog.join(self.position_sums(), ["file_id", "pos"], "left")
+        out = joined.withColumns({name: F.coalesce(F.col(name), F.lit(0)) for name in ["n", *_COUNTS, *_HASHES]})
+        out = out.withColumn("missing", F.col("missing") + F.col("data_lines") - F.col("n"))
         value_type = (
             F.when(F.col("text") > 0, F.lit("text"))
             .when((F.col("missing") == 0) & (F.col("ints") == F.col("data_lines")), F.lit("int"))
@@ -358,7 +327,7 @@ class ResultFolder:
         ]
         return out.select(*keep_cols).checkpoint(eager=True)
 
-    # ------------------------------------------------------------------ pass 2
+    # ------------------------------------------------------------------ cells
     def data_lines(self, files: DataFrame) -> DataFrame:
         """Data lines of the given file frame (one row per file with header columns), joined to it.
 

@@ -90,7 +90,7 @@ def ingest_files_stream(spark: SparkSession, listing_path: str, lines: DataFrame
     stream = read_listing_stream(spark, listing_path, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        folder = ResultFolder(batch, lines, start)
+        folder = ResultFolder(batch, lines, start, kind=kind)
         rows = reshape.timeseries_to_long(folder) if kind == "timeseries" else reshape.plans_to_rows(
             folder, with_source=True).drop("extra_cells")
         rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import brute
-from resultflow.operators import file_reports, reshape
+from resultflow.operators import file_reports, reshape, scenarios
 from resultflow.sources.folder import ResultFolder
 
 MODIFIED = dt.datetime(2026, 3, 5, 12, 0)
@@ -132,6 +132,27 @@ def test_given_tables_match_brute_force(spark, data_dir, scale):
     assert {(r.name, tuple(r.files), r.lines) for r in got.collect()} == identical_classes(files)
 
 
+def test_counts_from_profiles_match_emitted_rows(spark, data_dir):
+    """Row counts, scenario keys and time ranges, which emit no cells, against the brute-force rows."""
+    d = f"{data_dir}/sf0.001"
+    rf = pd.read_parquet(f"{d}/result_files.parquet")
+    rl = pd.read_parquet(f"{d}/result_lines.parquet")
+    files = brute.load_files(list(zip(rf.file_id, rf.path)), list(zip(rl.file_id, rl.line_no, rl.line)))
+    folder = ResultFolder(spark.read.parquet(f"{d}/result_files.parquet"), spark.read.parquet(f"{d}/result_lines.parquet"))
+    assert {r.file_id: r.reason for r in folder.rejects.collect()} == {f.file_id: f.reason for f in files if f.reason}
+    counts = reshape.row_counts(folder).checkpoint()
+    wide = {f.file_id: f.long_rows() for f in files if f.kind == "timeseries" and not f.reason}
+    assert {r.file_id: r.rows for r in counts.where("kind = 'timeseries'").collect()} == {i: len(rows) for i, rows in wide.items()}
+    plans = collections.Counter(r.file_id for r in reshape.plans_to_rows(folder, with_source=True).collect())
+    assert {r.file_id: r.rows for r in counts.where("kind = 'plan' and rows > 0").collect()} == plans
+    keys = {(r.duration, r.scenario): r.ts_rows for r in scenarios.distinct_scenarios(counts).where("ts_rows > 0").collect()}
+    expected = collections.Counter(row[1:3] for rows in wide.values() for row in rows)
+    assert keys == expected
+    ranges = {r.file_id: (r.first_time, r.last_time, r.long_rows) for r in file_reports.time_range(folder).collect()}
+    times = {i: [row[3] for row in rows if row[3] is not None] for i, rows in wide.items() if rows}
+    assert ranges == {i: (min(t, default=None), max(t, default=None), len(wide[i])) for i, t in times.items()}
+
+
 def identical_classes(files):
     """(name, sorted file ids, length) for series equal cell by cell in two or more files."""
     classes = collections.defaultdict(set)
