@@ -14,6 +14,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6, 7, 8)
 REMEMBERED = 400_000
+NEVER = -10.0  # bias when nothing toxic is known
 
 
 def word_forms(word: str) -> set[str]:
@@ -43,7 +44,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float =
                 sentences += [len(owners)] * len(own)
                 owners.append(number)
     if not owners or not 0 < labels.sum() < len(labels):
-        return {}, 10.0 if len(labels) and labels.all() else -10.0
+        return {}, -NEVER if len(labels) and labels.all() else NEVER
     words, sentences, owners = np.array(words), np.array(sentences), np.array(owners)
     forms: dict[str, int] = {}
     features, holders = [], []
@@ -141,7 +142,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 8000)
 
     The classifier is fitted in one task on at most about ``training_rows``
     labelled documents, chosen by a hash of their ids among those not held out;
-    every document is scored on its whole text.  Null and empty texts score 0.
+    only these are brought together, in the order of their ids, so reruns agree.
+    Every document is scored on its whole text.  Null and empty texts score 0.
     Labels that are null or of documents not at hand are ignored; of several
     labels of one document the highest counts.  Without labels of both kinds all
     texts get the same low or high score.
@@ -149,10 +151,11 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 8000)
     usable = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     share = min(1.0, training_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    model = dict(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-             .coalesce(1).mapInArrow(_train, "form string, weight double").collect())
-    bias = model.pop("")
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**15)) < int(share * 10**15))
+    model = dict(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                 .repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic")
+                 .mapInArrow(_train, "form string, weight double").collect())
+    bias = model.pop("", NEVER)
     kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
     return docs.mapInArrow(_score(model, bias),
                            f"{kinds}, _score double, _offending array<struct<start: int, length: int, score: double>>")
