@@ -7,6 +7,8 @@ a shuffle join, whose oversized partitions adaptive execution splits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_limit(spark) -> int:
-    configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    try:
-        value = int(str(configured).rstrip("bB")) if configured is not None else -1
-    except ValueError:
-        value = -1
-    return max(value, DEFAULT_BROADCAST_BYTES)
+    """Largest size in bytes that may be broadcast; -1 where the session has switched broadcasts off."""
+    configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)i?b?", configured).groups()
+    value = int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return -1 if value < 0 else max(value, DEFAULT_BROADCAST_BYTES)
 
 
 def estimated_bytes(small: DataFrame) -> int:
