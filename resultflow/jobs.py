@@ -224,9 +224,7 @@ def preview_rows(spark, folder):
 
 def cross_file_identical_series(spark, folder):
     """Kept series that are identical, name and cell sequence, in different files."""
-    rf = result_folder(spark, folder)
-    long_rows = reshape.timeseries_to_long(rf, with_positions=True)
-    return file_reports.cross_file_identical_series(long_rows, rf)
+    return file_reports.cross_file_identical_series(result_folder(spark, folder))
 
 
 # ---------------------------------------------------------------- scenarios and decisions

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from resultflow.functions.hashing import PIECES, piece_sums
 from resultflow.functions.names import split_model
+from resultflow.functions.text import cell, split_fields
 from resultflow.functions.values import coerce_double
+from resultflow.operators.joins import join_file_frame
+from resultflow.operators.pruning import kept_series
 from resultflow.operators.ranking import previous_non_null, rank_in_sequence
 from resultflow.operators.reshape import row_counts
 from resultflow.sources.folder import ResultFolder
@@ -107,18 +110,22 @@ def preview_rows(long_rows: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def cross_file_identical_series(long_rows: DataFrame, folder: ResultFolder) -> DataFrame:
-    """Series with equal names and equal cell sequences in different files.
+def cross_file_identical_series(folder: ResultFolder) -> DataFrame:
+    """Series that survive pruning, with equal names and equal cell sequences in different files.
 
     Each series is reduced to two order-sensitive hash sums over (position in
     the file's data lines, raw cell); series with equal name, length and sums
-    form a class.  Line positions come from bucketed ranking, not one window
-    per file.
+    form a class.  Lines get their position before they are split into cells, from
+    bucketed ranking, not one window per file.
     """
     files = folder.accepted("timeseries").select("file_id", "kind", "header_line_no")
-    data = folder.data_lines(files).select("file_id", "line_no")
-    ranked = rank_in_sequence(data, "file_id", "line_no")
-    cells = long_rows.select("file_id", "line_no", "name", "raw").join(ranked, ["file_id", "line_no"])
+    data = folder.data_lines(files).select("file_id", "line_no", "line")
+    ranked = data.join(rank_in_sequence(data.select("file_id", "line_no"), "file_id", "line_no"), ["file_id", "line_no"])
+    series = kept_series(folder.series_profile).select("file_id", "pos", "name", "component", "zone", "parameter")
+    emitted = join_file_frame(ranked.withColumn("fields", split_fields(F.col("line"))),
+                              folder.file_plan(series).select("file_id", "emit"))
+    cells = emitted.select("file_id", "seq", "fields", F.explode("emit").alias("s")).select(
+        "file_id", "seq", F.col("s.name").alias("name"), cell(F.col("fields"), F.col("s.pos")).alias("raw"))
     sums = cells.groupBy("file_id", "name").agg(
         F.count(F.lit(1)).alias("lines"),
         *piece_sums(F.xxhash64(F.col("seq"), F.col("raw")), "_h1"),

@@ -128,7 +128,7 @@ def test_given_tables_match_brute_force(spark, data_dir, scale):
     for kw in SETTINGS[:4]:
         expected, actual = expected_and_actual(folder, files, kw)
         assert actual == expected, kw
-    got = file_reports.cross_file_identical_series(reshape.timeseries_to_long(folder, with_positions=True), folder)
+    got = file_reports.cross_file_identical_series(folder)
     assert {(r.name, tuple(r.files), r.lines) for r in got.collect()} == identical_classes(files)
 
 
@@ -169,7 +169,7 @@ def test_identical_series_across_files(spark):
     listing, lines, listing_df, lines_df = listing_and_lines(spark)
     files = brute.load_files([(fid, path) for fid, path, _, _ in listing], lines)
     folder = ResultFolder(listing_df, lines_df)
-    got = file_reports.cross_file_identical_series(reshape.timeseries_to_long(folder, with_positions=True), folder)
+    got = file_reports.cross_file_identical_series(folder)
     found = {(r.name, tuple(r.files), r.lines) for r in got.collect()}
     assert found == identical_classes(files)
     assert ("Gas_North.Power", (1, 15), 4) in found
