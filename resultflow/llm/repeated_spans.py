@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,23 @@ def sentences(text: str, longest: int = 15) -> list[str]:
     return parts
 
 
-def runs(parts: list[str], length: int, min_words: int) -> list[int | None]:
-    """For each place a hash of the ``length`` sentences from there, None if they hold too few words."""
+def runs(parts: list[str], length: int, min_words: int) -> list[tuple[int, int]]:
+    """For each place a hash of the run from there and the place where it ends.
+
+    A run has ``length`` sentences, or as many more as it takes to hold
+    ``min_words`` words.  Places too near to the end for that have none.
+    """
     words = [" ".join(part.lower().split()) for part in parts]
-    counts = [part.count(" ") + bool(part) for part in words]
-    return [xxhash.xxh3_64_intdigest("\n".join(words[i:i + length])) - 2**63
-            if sum(counts[i:i + length]) >= min_words else None for i in range(len(parts) - length + 1)]
+    before = [0, *accumulate(part.count(" ") + bool(part) for part in words)]
+    found, end = [], length
+    for start in range(len(parts)):
+        end = max(end, start + length)
+        while end < len(parts) and before[end] - before[start] < min_words:
+            end += 1
+        if end > len(parts) or before[end] - before[start] < min_words:
+            break
+        found.append((xxhash.xxh3_64_intdigest("\n".join(words[start:end])) - 2**63, end))
+    return found
 
 
 def _runs(length: int, min_words: int):
@@ -50,9 +62,8 @@ def _runs(length: int, min_words: int):
                 part = batch.slice(start, 500)
                 for row, text in enumerate(part.column("text").to_pylist()):
                     seen = {}
-                    for place, key in enumerate(runs(sentences(text or ""), length, min_words)):
-                        if key is not None:
-                            seen.setdefault(key, place)
+                    for place, (key, _) in enumerate(runs(sentences(text or ""), length, min_words)):
+                        seen.setdefault(key, place)
                     rows += [row] * len(seen)
                     hashes += seen
                     places += seen.values()
@@ -70,14 +81,10 @@ def _clean(length: int, min_words: int):
             texts, counts, removed, cut = [], [], [], []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 parts = sentences(text or "")
-                covered, seen = np.zeros(len(parts) + length, bool), set()
-                for place, key in enumerate(runs(parts, length, min_words)):
-                    if key is not None and key in seen:
-                        covered[place:place + length] = True
-                    seen.add(key)
-                for place in places or ():
-                    covered[place:place + length] = True
-                covered = covered[:len(parts)]
+                covered, gone_from, repeated = np.zeros(len(parts), bool), {}, set(places or ())
+                for place, (key, end) in enumerate(runs(parts, length, min_words)):
+                    if place >= gone_from.setdefault(key, place if place in repeated else end):
+                        covered[place:end] = True
                 texts.append(None if text is None else "".join(p for p, c in zip(parts, covered) if not c))
                 counts.append(len(parts))
                 removed.append(int(covered.sum()))
@@ -93,9 +100,9 @@ def _clean(length: int, min_words: int):
 def without_repeated_spans(docs: DataFrame, length: int = 3, min_words: int = 20) -> DataFrame:
     """Remove every sentence covered by a repeated run of ``length`` sentences, but for the run's first place.
 
-    Runs are equal if their words are, whatever the case and white space; runs of
-    fewer than ``min_words`` words say too little to count.  The first place is
-    the earliest in the document with the smallest ``doc_id``.
+    Runs are equal if their words are, whatever the case and white space.  A run of
+    fewer than ``min_words`` words says too little to count, so short sentences make
+    longer runs.  The first place is the earliest in the document with the smallest ``doc_id``.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, the number of
     ``sentences`` and of those ``removed``, and the removed ``spans`` (start and length
