@@ -15,23 +15,31 @@ from resultflow.llm.frames import stored
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|$)\s*")
 WORD = re.compile(r"\S+\s*")
+NEIGHBOURS = 3  # words on either side that decide with a word whether a long sentence is cut after it
 
 
 def sentences(text: str, longest: int = 15) -> list[str]:
     """The text cut after each sentence or line; joined, the parts give the text again.
 
-    Parts of more than ``longest`` words are cut further, so that a long passage
-    always spans several of them.
+    Sentences of more than ``longest`` words are cut further, so that a long passage
+    always spans several parts.  The words decide where: a cut follows each word
+    whose hash is the smallest among its neighbours.  So equal passages are cut
+    alike, wherever in a sentence they begin.
     """
     parts = []
     for sentence in SENTENCE.findall(text):
-        if sentence.count(" ") < longest:
+        words = sentence.lower().split()
+        if len(words) <= longest:
             parts += [sentence] * bool(sentence)
             continue
-        words = WORD.findall(sentence)
-        lead = sentence[:len(sentence) - sum(map(len, words))]
-        found = ["".join(words[i:i + longest]) for i in range(0, len(words), longest)]
-        parts += [lead + found[0], *found[1:]] if found else [lead]
+        codes = [xxhash.xxh3_64_intdigest(word) for word in words]
+        pieces = WORD.findall(sentence)
+        pieces[0] = sentence[:len(sentence) - sum(map(len, pieces))] + pieces[0]
+        start = 0
+        for i, code in enumerate(codes, 1):
+            if i == len(codes) or code == min(codes[max(0, i - 1 - NEIGHBOURS):i + NEIGHBOURS]):
+                parts.append("".join(pieces[start:i]))
+                start = i
     return parts
 
 
