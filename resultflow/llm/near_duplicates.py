@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resultflow.llm.components import connected_components
@@ -12,9 +12,8 @@ from resultflow.llm.frames import stored
 from resultflow.llm.shingles import min_hashes, shingle_sets
 
 TOKENS = 24          # minwise tokens kept per document, from which the paths choose
-TREES = 6            # independent trees; each finds a pair at the threshold with chance of about 3 in 4
-FIRST_DEPTH = 2      # tokens that documents must share before their node is looked at
-DEEPEST = 12         # nodes still too large at this depth are compared in blocks
+TREES = 8            # independent trees; each finds a pair at the threshold with chance of about 2 in 3
+DEPTH = 2            # tokens that documents must share before their node is looked at
 NODE_WORK = 200_000_000  # members times shingles of a node that is compared in one piece
 BLOCK_HUBS = 48      # documents of a node that are compared with all its blocks
 
@@ -131,39 +130,70 @@ def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
                                       names=["a", "b"])
 
 
+def _portions(members, load):
+    """Into how many portions a node is dealt so that each can be compared in one piece."""
+    return F.when(members == 2, 1).otherwise(F.ceil(F.sqrt(members * load / NODE_WORK))).cast("int")
+
+
 def _nodes(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of node and document: for each tree, the nodes small enough to be compared in one piece.
+    """The nodes of all trees: ``node, doc_id, block, crowded``.
 
-    Nodes that would take too long to compare branch further.  What is
-    still too large at the deepest level is a mass of copies; it is dealt into
-    blocks, and some of its documents join every block and tie them together.
+    Nodes that would take too long to compare in one piece are crowded.  They are dealt into
+    blocks, and some of their documents join every block and tie near copies together.
     """
     nodes = texts.withColumn("node", F.explode(F.array(*[F.xxhash64(F.lit(tree)) for tree in range(TREES)])))
-    for _ in range(FIRST_DEPTH):
+    for _ in range(DEPTH):
         nodes = _branch(nodes, similarity)
-    parts = []
-    for depth in range(FIRST_DEPTH, DEEPEST + 1):
-        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("load"))
-                       .where("members > 1").withColumn("portions", F.ceil(F.sqrt(F.col("members") * F.col("load") / NODE_WORK))),
-                       "nodes")
-        small = (F.col("portions") <= 1) | (F.col("members") == 2)
-        parts.append(nodes.join(sizes.where(small).select("node"), "node")
-                     .select("node", "doc_id", F.lit(0).alias("block")))
-        large = sizes.where(~small)
-        if large.isEmpty():
-            break
-        if depth < DEEPEST:
-            nodes = stored(_branch(nodes.join(large.select("node"), "node"), similarity), "branches")
-            continue
-        split = nodes.join(large, "node").withColumn("draw", F.xxhash64("node", "doc_id"))
-        hub = F.pmod("draw", F.col("members")) < BLOCK_HUBS
-        places = F.when(hub, F.sequence(F.lit(0), F.col("portions").cast("int") - 1)).otherwise(
-            F.array(F.pmod(F.xxhash64("draw"), F.col("portions")).cast("int")))
-        parts.append(split.select("node", "doc_id", F.explode(places).alias("block")))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return stored(found, "members")
+    sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("load"))
+                   .where("members > 1").withColumn("portions", _portions(F.col("members"), F.col("load"))), "nodes")
+    draw = F.xxhash64("node", "doc_id")
+    hub = F.pmod(draw, F.col("members")) < BLOCK_HUBS
+    blocks = F.when(hub, F.sequence(F.lit(0), F.col("portions") - 1)).otherwise(F.array(F.pmod(F.xxhash64(draw), F.col("portions")).cast("int")))
+    return stored(nodes.join(sizes, "node").select("node", "doc_id", F.explode(blocks).alias("block"), (F.col("portions") > 1).alias("crowded")),
+                  "members")
+
+
+def _single_shingles(batches):
+    for batch in batches:
+        for start in range(0, len(batch), 1000):
+            part = batch.slice(start, 1000)
+            sets = [np.frombuffer(shingles.as_buffer(), np.int64) for shingles in part.column("shingles")]
+            counts = [len(own) for own in sets]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), counts))),
+                 pa.array(np.repeat(counts, counts)), pa.array(np.concatenate(sets))], names=["doc_id", "n_shingles", "shingle"])
+
+
+def _sharing_rare_shingles(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Nodes in which all similar pairs of the documents meet that aren't connected yet: ``node, doc_id, block``.
+
+    With the shingles of all documents in one order, frequent ones last, two
+    similar documents share one of their first: of n shingles, at least ``percent``
+    are shared, so not all of the first n - percent * n + 1 can be missing in the other.
+    What documents of one template have in common comes last and brings nobody together.
+    Nodes too large for one piece are dealt into portions, and each two portions meet in a block.
+    """
+    single = stored(sets.mapInArrow(_single_shingles, "doc_id long, n_shingles long, shingle long"), "shingles")
+    often = max(2, sets.count() // 1000)
+    frequent = single.groupBy("shingle").agg(F.count("*").alias("uses")).where(F.col("uses") > often)
+    order = Window.partitionBy("doc_id").orderBy(F.coalesce("uses", F.lit(0)), "shingle")
+    first = (single.join(F.broadcast(frequent), "shingle", "left").withColumn("place", F.row_number().over(order))
+             .where(F.col("place") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1))
+    first = stored(first.join(labels, "doc_id", "left").select(
+        F.col("shingle").alias("node"), "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "first-shingles")
+    open_nodes = (first.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("load"),
+                                            F.min("component").alias("least"), F.max("component").alias("most"))
+                  .where("least < most").select("node", _portions(F.col("members"), F.col("load")).alias("portions")))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("portions")).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), F.col("portions") - 1), lambda other: F.least(own, other) * F.col("portions") + F.greatest(own, other))
+    return first.join(open_nodes, "node").select("node", "doc_id", F.explode(blocks).alias("block"))
+
+
+def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the similar documents of each node and block."""
+    return stored(members.join(sets, "doc_id").select("node", "block", "doc_id", "shingles")
+                  .repartition("node", "block").sortWithinPartitions("node", "block")
+                  .mapInArrow(_compare(percent), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_size: int = 5) -> DataFrame:
@@ -172,8 +202,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_size: int = 5) -
     Texts with the same set of shingles are one from the start.  The others walk
     down independent random trees, each step sorting them by one of their
     minwise tokens; documents that reach the same node are compared on their full
-    sets.  A pair at the threshold is met in at least one tree with a chance of
-    over 99.9 %, a closer pair more surely; what is linked is always right.
+    sets.  A pair at a threshold of 80 % or more is met in at least one tree with a
+    chance of over 99.9 %, a closer pair more surely; what is linked is always right.
+    Documents that meet in nodes too crowded to compare all pairs are joined once
+    more through their rarest shingles, which misses no pair.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id`` (the
     smallest ``doc_id`` reachable) and ``kept`` (whether that is the row's own).
@@ -189,13 +221,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_size: int = 5) -
     firsts = (whole.join(classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), *key), ["doc_id", *key])
               .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "tokens"))
     members = _nodes(stored(firsts, "firsts"), percent / 100)
-    wanted = members.select("doc_id").distinct()
+    wanted = members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
                   .mapInArrow(_sets(shingle_size), "doc_id long, shingles binary"), "sets")
-    links = (members.join(sets, "doc_id").select("node", "block", "doc_id", "shingles")
-             .repartition("node", "block").sortWithinPartitions("node", "block")
-             .mapInArrow(_compare(percent), "a long, b long"))
-    labels = connected_components(links).select(F.col("id").alias("first_id"), "component")
+    links = _links_within(members, sets, percent)
+    labels = connected_components(links)
+    crowd = stored(wanted.where("crowded").select("doc_id"), "crowd")
+    if not crowd.isEmpty():
+        rest = _sharing_rare_shingles(sets.join(crowd, "doc_id"), labels.select(F.col("id").alias("doc_id"), "component"), percent)
+        labels = connected_components(links.unionByName(_links_within(rest, sets, percent)))
+    labels = labels.select(F.col("id").alias("first_id"), "component")
     labelled = classes.join(labels, "first_id", "left").select(*key, F.coalesce("component", "first_id").alias("component_id"))
     grouped = signed.select("doc_id", *key).join(labelled, key, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
