@@ -24,8 +24,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.one_per_group(docs)
+    """One document of each group connected through pairs that share 80 % of their shingles or more."""
+    return near_duplicates.one_per_group(docs, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
