@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resultflow.llm import (balanced_shards, curve_packing, exact_duplicates, near_duplicates, pii_surrogates, repeated_spans,
-                            source_mixing, topk_search, toxicity, warc_archives)
+from resultflow.llm import (balanced_shards, collocations, curve_packing, exact_duplicates, near_duplicates, pii_surrogates,
+                            repeated_spans, source_mixing, topk_search, toxicity, warc_archives)
 from resultflow.llm.frames import read_table
 
 
@@ -66,3 +66,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes, equal texts together."""
     return balanced_shards.balanced_shards(read_table(spark, folder, "documents"), 40)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest two- and three-word phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
