@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,7 +197,7 @@ def _collapse(batches):
                                           names=["doc_id", "runs", "text"])
 
     for batch in batches:
-        sizes = np.cumsum(pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)) // (6 * PIECE_WORDS)
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)) // (6 * PIECE_WORDS)
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
