@@ -24,6 +24,7 @@ MAX_WORDS = 3
 MARK_BITS = 27               # the bitmap of frequent fingerprints has 2^27 bits, 16 MiB, at any size of input
 BUCKET_BITS = 15             # bits per row in which Spark builds it
 PIECE_BYTES = 4_000_000      # text that is worked on at once
+COUNTED_TOGETHER = 4_000_000 # fingerprints that a task counts before it hands them on
 NO_LANGUAGE = "und"
 BASE = np.uint64(0x9E3779B97F4A7C15)             # base of the polynomials, and its inverse modulo 2^64
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -107,10 +108,18 @@ def _languages(batches):
 
 
 def _count(batches):
+    def counted(prints):
+        prints, uses = np.unique(np.concatenate(prints), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(uses, pa.int64())], names=["print", "uses"])
+
+    waiting = []
     for _, phrases in _languages(batches):
-        for size in range(1, MAX_WORDS + 1):
-            prints, uses = np.unique(phrases.of(size)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(uses, pa.int64())], names=["print", "uses"])
+        waiting += [phrases.of(size)[1] for size in range(1, MAX_WORDS + 1)]
+        if sum(map(len, waiting)) > COUNTED_TOGETHER:
+            yield counted(waiting)
+            waiting = []
+    if waiting:
+        yield counted(waiting)
 
 
 def _locate(marks):
@@ -154,7 +163,8 @@ def frequent_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     Every language also has a row without phrase, which counts all its words (``words`` is 0).
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
-    prints = texts.mapInArrow(_count, "print long, uses long").groupBy("print").agg(F.sum("uses").alias("uses"))
+    # Tasks have counted already; dealing the counts out first saves Spark from combining once more what hardly repeats.
+    prints = texts.mapInArrow(_count, "print long, uses long").repartition("print").groupBy("print").agg(F.sum("uses").alias("uses"))
     marks = _marks(docs.sparkSession, prints.where(F.col("uses") >= least))
     located = texts.mapInArrow(_locate(marks), "lang string, words int, phrase string, uses long")
     counted = located.groupBy("lang", "words", "phrase").agg(F.sum("uses").alias("uses"))
