@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultflow.operators import file_reports, merged_reports, pruning, reshape, scenarios, store_reports
-from resultflow.operators.quality import REPORT, check_before_write
+from resultflow.operators.quality import REPORT
 from resultflow.operators.quality import constraint_violations as _violations
 from resultflow.operators.typical_days import typical_day_clusters as _typical_days
 from resultflow.plans.ingest import (
-    IngestPlan, indicators_batch, indicators_with_keys, ingest_directory as _ingest, load_facts, reading_slot, readings_batch,
-    stage_facts, store_with_keys,
+    FACT_TABLE, IngestPlan, indicators_batch, indicators_with_keys, ingest_directory as _ingest, load_facts, reading_slot,
+    readings_batch, store_with_keys,
 )
 from resultflow.session import ensure_checkpoint_dir, new_work_dir
 from resultflow.sinks import export
@@ -320,31 +320,27 @@ def export_csv(spark, folder):
     """Write this run's rows as CSV exports and read the time-series export back."""
     plan = ingest_plan(spark, folder)
     out = new_work_dir(spark, "export")
-    export.write_csv(export.timeseries_export_frame(plan.long_rows), f"{out}/timeseries")
-    names = export.extra_column_names(plan.plan_rows)
-    export.write_csv(export.plan_export_frame(plan.plan_rows, names), f"{out}/plan")
+    export.write_exports(plan.long_rows, plan.plan_rows, out, plan.rows_by_kind)
     return export.read_timeseries_export(spark, f"{out}/timeseries")
 
 
-def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
-    rf = result_folder(spark, folder, kind)
-    store = store_copy(spark, folder, "store", "readings" if kind == "timeseries" else "indicators")
-    if kind == "timeseries":
-        batch = readings_batch(reshape.timeseries_to_long(rf, with_positions=True))
-        table, slot = "readings", reading_slot()
-    else:
-        batch = indicators_batch(reshape.plans_to_rows(rf, with_source=True))
-        table, slot = "indicators", F.col("line_no") - 1
-    new = scenarios.new_scenario_rows(store.scenarios, reshape.row_counts(rf).where("rows > 0").select(*KEY).distinct()).checkpoint(eager=True)
-    if not new.isEmpty():
-        store.append("scenario", new)
-    staged = stage_facts(store, batch, table, slot, f"{store.root}/_staging-{table}", sizes=rf.slot_sizes(kind))
+def _load_into(store: Store, rf: ResultFolder, kinds: tuple[str, ...], replace: bool) -> None:
+    """Load all rows of the folder's files of some kinds in one commit, in place of stored ones or beside them."""
+    batches, counts = {}, reshape.row_counts(rf).where("rows > 0")
+    for kind in kinds:
+        batches[FACT_TABLE[kind]] = (readings_batch(reshape.timeseries_to_long(rf, with_positions=True)) if kind == "timeseries"
+                                     else indicators_batch(reshape.plans_to_rows(rf, with_source=True)))
+    keys = {FACT_TABLE[kind]: counts.where(F.col("kind") == kind).where(F.lit(replace)).select(*KEY).distinct() for kind in kinds}
     # Rows that break a rule, such as readings without a time, are part of the run: they are loaded and reported.
-    broken = check_before_write(store.scenarios, **{table: staged}, on_violation=REPORT)
+    _, broken = load_facts(store, batches, counts.select(*KEY).distinct(), keys,
+                           {FACT_TABLE[kind]: rf.slot_sizes(kind) for kind in kinds}, on_violation=REPORT)
     if broken:
-        spark.createDataFrame(broken).write.parquet(f"{store.root}/_broken_rules")
-    keys = staged.select(*KEY).distinct() if replace else staged.select(*KEY).limit(0)
-    load_facts(store, staged, table, keys)
+        store.spark.createDataFrame(broken).write.parquet(f"{store.root}/_broken_rules")
+
+
+def _load(spark, folder, kind: str, replace: bool) -> DataFrame:
+    store = store_copy(spark, folder, "store", FACT_TABLE[kind])
+    _load_into(store, result_folder(spark, folder, kind), (kind,), replace)
     return store_with_keys(store) if kind == "timeseries" else indicators_with_keys(store)
 
 
@@ -368,12 +364,20 @@ def load_plan_replace(spark, folder):
     return _load(spark, folder, "plan", replace=True)
 
 
+def replace_in_one_commit(spark, folder):
+    """What the store holds per scenario key before and after replacing readings and indicators in one commit."""
+    store = store_copy(spark, folder, "store")
+    _load_into(store, result_folder(spark, folder, None), ("timeseries", "plan"), replace=True)
+    versions = {number: store.at(number) for number in store.versions()}
+    return store_reports.version_report({number: (v.scenarios, v.readings, v.indicators) for number, v in versions.items()})
+
+
 def delete_scenarios(spark, folder, key: tuple[str, str] = ("1y", "base")):
     """Stored readings after removing every scenario id of one key."""
     store = store_copy(spark, folder, "store", "readings")
     ids = store.scenarios.where((F.col("duration") == key[0]) & (F.col("scenario") == key[1])).select(
         F.col("id").alias("scenario_id"))
-    return store.rewrite_without("readings", ids)
+    return store.delete_scenarios("readings", ids)
 
 
 def ingest_directory(spark, folder):

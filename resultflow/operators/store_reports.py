@@ -8,6 +8,8 @@ task) or range-partitioned running counts, never a window over a whole series.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,6 +228,21 @@ def stored_scenario_profile(scenarios: DataFrame, readings: DataFrame, indicator
     )
 
 
+def version_report(versions: dict[int, tuple[DataFrame, DataFrame, DataFrame]]) -> DataFrame:
+    """Per version, kind and scenario key: stored facts, how many have a value, and the smallest and largest finite one.
+
+    Each version comes as its scenario, reading and indicator tables.  Rows of unknown scenarios count together under a null key.
+    """
+    facts = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(version).alias("version"), F.lit(kind).alias("kind"), "scenario_id", "value").join(
+            F.broadcast(scenarios.select(F.col("id").alias("scenario_id"), "duration", "scenario").dropDuplicates(["scenario_id"])),
+            "scenario_id", "left")
+        for version, (scenarios, *tables) in versions.items() for kind, rows in zip(("timeseries", "plan"), tables)])
+    finite = F.when(~F.isnan("value") & (F.abs("value") < float("inf")), F.col("value"))
+    return facts.groupBy("version", "kind", "duration", "scenario").agg(
+        F.count(F.lit(1)).alias("facts"), F.count("value").alias("filled"), F.min(finite).alias("lowest"), F.max(finite).alias("highest"))
+
+
 def approx_distinct_series(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact reading count and estimated distinct series and times per scenario (HyperLogLog++)."""
     return readings.groupBy("scenario_id").agg(

@@ -3,10 +3,9 @@
 The run lists and keys the files, asks the store which scenarios are loaded,
 decides per file whether to upload, skip or replace (from the operator's
 answers), reads only the files that are not skipped, rejects bad files with a
-reason, reshapes the rest, exports the rows as CSV and loads the store:
-new scenario keys first, then fact rows.  Fact rows are staged and checked
-against the store's rules before any table changes; replacing swaps whole
-scenario partitions in one commit, appending adds files.
+reason, reshapes the rest, exports the rows as CSV and loads the store.
+New scenario keys and fact rows are written and checked against the store's
+rules first and become visible in a single commit.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from resultflow.operators.scenarios import (
     KEY, REPLACE, SKIP, apply_load_policy, attach_scenario_id, assign_row_ids, load_status, new_scenario_rows,
 )
 from resultflow.sinks import export
-from resultflow.sinks.store import Store, conform
+from resultflow.sinks.store import Staged, Store
 from resultflow.sources.folder import ResultFolder
 from resultflow.sources.listing import DEFAULT_FOLDER, file_manifest, result_files
 
@@ -89,6 +88,11 @@ class IngestPlan:
     def row_counts(self) -> DataFrame:
         return reshape.row_counts(self.folder, **self.flags)
 
+    @cached_property
+    def rows_by_kind(self) -> dict[str, int]:
+        """Rows that the run produces of each kind, from the file profiles."""
+        return {row["kind"]: row["rows"] for row in self.row_counts.groupBy("kind").agg(F.sum("rows").alias("rows")).collect()}
+
     def rows_per_file(self) -> DataFrame:
         """Rows produced per processed file (kind, file_id, rows); files producing none count 0."""
         return self.row_counts.select("kind", "file_id", "name", "rows")
@@ -165,6 +169,9 @@ def reading_slot() -> F.Column:
     return (F.col("line_no").cast("bigint") - 1) * F.col("width") + (F.col("pos") - 1)
 
 
+SLOTS = {"readings": reading_slot, "indicators": lambda: F.col("line_no") - 1}
+
+
 def readings_batch(long_rows: DataFrame) -> DataFrame:
     """Long rows as reading rows keyed by (duration, scenario); unparsed parts 'nan', value coerced."""
     return long_rows.select(
@@ -180,83 +187,89 @@ def indicators_batch(plan_rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_facts(store: Store, batch: DataFrame, table: str, slot: F.Column, staging: str,
-                sizes: DataFrame | None = None) -> DataFrame:
-    """Attach scenario ids and row ids to a batch and write it to ``staging``; returns the staged rows.
+def stage_facts(store: Store, scenarios: DataFrame, batch: DataFrame, table: str, slot: F.Column,
+                sizes: DataFrame | None = None) -> Staged:
+    """Attach scenario ids and row ids to a batch and write it beside the store's rows, not visible yet.
 
-    ``sizes`` (file_id, size) bounds each file's slots, see :func:`assign_row_ids`.
+    ``scenarios`` is the dimension with the run's new keys.  ``sizes`` (file_id, size) bounds
+    each file's slots, see :func:`assign_row_ids`.
     """
-    with_sid = attach_scenario_id(batch, store.scenarios)
-    with_ids = assign_row_ids(with_sid, store.max_id(table), slot, sizes=sizes)
-    staged = with_ids.select(*KEY, *conform(with_ids, table).columns)
-    staged.write.mode("errorifexists").parquet(staging)
-    return staged.sparkSession.read.parquet(staging)
-
-
-def load_facts(store: Store, staged: DataFrame, table: str, replace: DataFrame) -> None:
-    """Replace the scenarios of ``replace`` keys that have staged rows; append the other staged rows."""
-    keys = replace.select(*KEY).distinct()
-    written = staged.select(*KEY, "scenario_id").distinct().join(keys, KEY)
-    # A key may have several ids in the store; rows under the ids not written now are replaced too.
-    others = (store.scenarios.join(written.select(*KEY).distinct(), KEY).select(F.col("id").alias("scenario_id"))
-              .join(written, "scenario_id", "left_anti").join(store.read(table), "scenario_id", "left_semi"))
-    if not others.isEmpty():
-        store.rewrite_without(table, others)
-    marked = staged.join(keys.withColumn("_replace", F.lit(True)), KEY, "left")
-    to_replace = marked.where(F.col("_replace").isNotNull())
-    to_append = marked.where(F.col("_replace").isNull())
-    if not to_replace.isEmpty():
-        store.replace_partitions(table, to_replace)
-    if not to_append.isEmpty():
-        store.append(table, to_append)
+    return store.stage(table, assign_row_ids(attach_scenario_id(batch, scenarios), store.max_id(table), slot, sizes=sizes))
+
+
+def replaced_ids(scenarios: DataFrame, staged: Staged, replace: DataFrame) -> list[int]:
+    """The ids whose stored rows a batch takes the place of: all ids of each ``replace`` key that it has rows for."""
+    if not staged.scenario_ids:
+        return []
+    keys = scenarios.where(F.col("id").isin(staged.scenario_ids)).join(replace.select(*KEY), KEY, "left_semi").select(*KEY)
+    return [row["id"] for row in scenarios.join(keys.distinct(), KEY, "left_semi").select("id").collect()]
+
+
+def load_facts(store: Store, batches: dict[str, DataFrame], keys: DataFrame,
+               replace: dict[str, DataFrame], sizes: dict[str, DataFrame] | None = None,
+               on_violation: str = RAISE, log=None) -> tuple[DataFrame, list]:
+    """Load batches of fact rows, keyed by (duration, scenario), in a single commit.
+
+    ``batches`` and ``sizes`` go by fact table, and so does ``replace``, the keys whose stored
+    rows give way where the batch has rows for them.  ``keys`` are the keys to add to the
+    dimension if they are new.  Everything is written and checked before the commit,
+    so readers see the store either as it was or with the whole load, and a load that stops
+    changes nothing.  ``log`` may turn the extended dimension into rows for the load log.
+    Returns the new scenario rows and the rules that incoming rows break.
+    """
+    new = new_scenario_rows(store.scenarios, keys).checkpoint(eager=True)
+    check_before_write(new)
+    scenarios = store.scenarios.unionByName(new)
+    staged, violations, drop = [], [], {}
+    for table, batch in batches.items():
+        part = stage_facts(store, scenarios, batch, table, SLOTS[table](), (sizes or {}).get(table))
+        violations += check_before_write(scenarios, **{table: store.staged_rows(part)}, on_violation=on_violation)
+        drop[table] = replaced_ids(scenarios, part, replace[table])
+        staged.append(part)
+    if not new.isEmpty():
+        staged.append(store.stage("scenario", new))
+    if log is not None:
+        staged.append(store.stage("runs", log(scenarios)))
+    store.commit(*staged, drop=drop)
+    return new, violations
 
 
 def ingest_directory(plan: IngestPlan, store: Store, export_dir: str | None = None,
                      load_plans: bool = True, on_violation: str = RAISE) -> IngestResult:
     """Run the incremental load of ``plan`` into ``store``; ``export_dir`` receives the CSV exports.
 
-    Incoming rows are checked against the store's rules before any fact table
-    changes; ``on_violation`` decides whether a broken rule stops the run
+    Incoming rows are written once, with their raw text, and both the export and
+    the load read them from there.  They are checked against the store's rules before the
+    store changes; ``on_violation`` decides whether a broken rule stops the run
     ('raise') or is only reported in the result ('report').
     """
     spark = store.spark
-    long_rows = plan.long_rows
-    plan_rows = plan.plan_rows
+    work = f"{store.root}/_run-{uuid.uuid4().hex[:12]}"
+    long_rows, plan_rows = _written(plan.long_rows, f"{work}/timeseries"), _written(plan.plan_rows, f"{work}/plan")
     if export_dir:
-        export.write_csv(export.timeseries_export_frame(long_rows), f"{export_dir}/timeseries")
-        names = export.extra_column_names(plan_rows)
-        export.write_csv(export.plan_export_frame(plan_rows, names), f"{export_dir}/plan")
-
-    keys = plan.row_counts.where(F.col("rows") > 0).select(*KEY).distinct()
-    new = new_scenario_rows(store.scenarios, keys).checkpoint(eager=True)
-    check_before_write(new)
-    if not new.isEmpty():
-        store.append("scenario", new)
-
-    run = uuid.uuid4().hex[:12]
-    staging = f"{store.root.rstrip('/')}/_staging-{run}"
-    ts = stage_facts(store, readings_batch(long_rows), "readings", reading_slot(), f"{staging}/readings",
-                     sizes=plan.folder.slot_sizes("timeseries"))
-    violations = check_before_write(store.scenarios, readings=ts, on_violation=on_violation)
-    pl = None
+        export.write_exports(long_rows, plan_rows, export_dir, plan.rows_by_kind)
+    batches = {"readings": readings_batch(long_rows)}
     if load_plans:
-        pl = stage_facts(store, indicators_batch(plan_rows), "indicators", F.col("line_no") - 1,
-                         f"{staging}/indicators", sizes=plan.folder.slot_sizes("plan"))
-        violations += check_before_write(store.scenarios, indicators=pl, on_violation=on_violation)
-
-    load_facts(store, ts, "readings", _replace_keys(plan.policy, "timeseries"))
-    if pl is not None:
-        load_facts(store, pl, "indicators", _replace_keys(plan.policy, "plan"))
-    _remove_own_folder(spark, staging)
+        batches["indicators"] = indicators_batch(plan_rows)
+    new, violations = load_facts(
+        store, batches, plan.row_counts.where(F.col("rows") > 0).select(*KEY).distinct(),
+        {table: _replace_keys(plan.policy, kind) for kind, table in FACT_TABLE.items()},
+        {table: plan.folder.slot_sizes(kind) for kind, table in FACT_TABLE.items()}, on_violation)
+    _remove_own_folder(spark, work)
     return IngestResult(plan, store, plan.run_summary(), plan.rejects, new, violations)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _replace_keys(policy: DataFrame, kind: str) -> DataFrame:
     return policy.where((F.col("kind") == kind) & (F.col("action") == REPLACE)).select(*KEY).distinct()
 
 
 def _remove_own_folder(spark, path: str) -> None:
-    """Delete the staging folder this run created."""
+    """Delete the work folder this run created."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

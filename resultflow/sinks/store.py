@@ -1,23 +1,22 @@
-"""The result store: a scenario dimension and two fact tables as Parquet folders.
-
-Fact tables are partitioned by ``scenario_id``.  Appending adds files;
-replacing a set of scenarios overwrites only the partitions present in the
-written rows (dynamic partition overwrite), which Spark commits at the end of
-the job, so a failed write leaves the old rows in place.  Removing scenarios
-writes the table to a new folder and notes it in the small table ``_moved``, where
-every reader of the store finds it.
+"""The result store: a scenario dimension, two fact tables and a load log as Parquet files, in versions.
+
+Rows are written to a folder of their own first, where no reader sees them.  A small
+list of the folders that hold the current rows of each table and scenario makes them
+visible: :meth:`Store.commit` writes the next list under the next version number, in one step
+for all tables.  A load that stops before leaves the store as it was; replacing or
+deleting a scenario drops its folders from the list and rewrites nothing; earlier
+versions stay readable.  One load at a time may commit.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultflow.session import exists
-
 SCENARIO_SCHEMA = "id int, duration string, scenario string"
 READING_SCHEMA = (
     "id bigint, time timestamp_ntz, component string, zone string, parameter string, value double, scenario_id int"
@@ -26,13 +25,11 @@ INDICATOR_SCHEMA = (
     "id bigint, component string, zone string, indicator string, value double, unit string, alias string, "
     "scenario_id int"
 )
-SCHEMAS = {"scenario": SCENARIO_SCHEMA, "readings": READING_SCHEMA, "indicators": INDICATOR_SCHEMA}
+RUN_SCHEMA = (
+    "id bigint, run_id bigint, file_id bigint, kind string, scenario_id int, action string, loaded_at timestamp_ntz"
+)
+SCHEMAS = {"scenario": SCENARIO_SCHEMA, "readings": READING_SCHEMA, "indicators": INDICATOR_SCHEMA, "runs": RUN_SCHEMA}
 FACT_TABLES = ("readings", "indicators")
-MOVE_SCHEMA = "tbl string, folder string, turn int"
-
-
-def _columns(schema: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in schema.split(",")]
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -42,32 +39,98 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
 
-@dataclass
-class Store:
-    """The three tables under one root, also as an earlier rewrite left them."""
+class ConflictError(RuntimeError):
+    """Raised when another load has committed since this store was opened."""
+
 
-    spark: SparkSession
-    root: str
-    folders: dict = field(default_factory=dict)
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written but not part of any version yet: the folders that hold them, one per scenario for facts."""
 
-    def __post_init__(self) -> None:
-        if exists(self.spark, self._moved):
-            moves = self.spark.read.schema(MOVE_SCHEMA).parquet(self._moved)
-            latest = moves.groupBy("tbl").agg(F.max_by("folder", "turn").alias("folder"), F.max("turn").alias("turn"))
-            self.folders = {row["tbl"]: (row["folder"], row["turn"]) for row in latest.collect()}
+    table: str
+    folders: tuple[str, ...]
 
     @property
-    def _moved(self) -> str:
-        return f"{self.root.rstrip('/')}/_moved"
+    def scenario_ids(self) -> list[int]:
+        return [scenario_of(folder) for folder in self.folders if scenario_of(folder) is not None]
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.folders.get(table, (table, 0))[0]}"
 
-    def read(self, table: str) -> DataFrame:
-        path = self.path(table)
-        if not exists(self.spark, path):
+def scenario_of(folder: str) -> int | None:
+    value = folder.rsplit("scenario_id=", 1)[-1]
+    return int(value) if value.lstrip("-").isdigit() else None
+
+
+class Store:
+    """The tables under one root, as the newest version (or the given one) has them."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.version = max(self.versions(), default=0) if version is None else version
+        self.folders = {table: [] for table in SCHEMAS}
+        if self.version:
+            self.folders |= json.loads(spark.read.text(self._list_path(self.version), wholetext=True).first()[0])
+
+    # ------------------------------------------------------------------ versions
+    def _list_path(self, version: int) -> str:
+        return f"{self.root}/versions/{version:08d}.json"
+
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(path)) if self._fs.exists(path) else []
+
+    def versions(self) -> list[int]:
+        return [int(name[:8]) for name in self._names(f"{self.root}/versions") if name.endswith(".json")]
+
+    def at(self, version: int) -> "Store":
+        """The store as an earlier version had it."""
+        return Store(self.spark, self.root, version)
+
+    def commit(self, *added: Staged, drop: dict[str, list[int]] | None = None, rewritten: tuple[str, ...] = ()) -> int:
+        """Make staged rows visible in one step, in place of the rows of the scenarios that ``drop`` names per table.
+
+        Tables in ``rewritten`` lose all their former rows.  Returns the new version's number.
+        """
+        gone = {table: set(ids) for table, ids in (drop or {}).items()}
+        folders = {table: [] if table in rewritten else [f for f in old if scenario_of(f) not in gone.get(table, ())]
+                   for table, old in self.folders.items()}
+        for staged in added:
+            folders[staged.table] = folders[staged.table] + list(staged.folders)
+        version = self.version + 1
+        draft, final = self._path(f"{self.root}/versions/_{uuid.uuid4().hex}"), self._path(self._list_path(version))
+        stream = self._fs.create(draft)
+        stream.write(json.dumps(folders).encode())
+        stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise ConflictError(f"version {version} of {self.root} was committed by another load")
+        self.version, self.folders = version, folders
+        return version
+
+    # ------------------------------------------------------------------ tables
+    def stage(self, table: str, rows: DataFrame) -> Staged:
+        """Write rows to a new folder without making them visible."""
+        batch = f"{table}/batch={uuid.uuid4().hex[:12]}"
+        writer = conform(rows, table).write
+        if table not in FACT_TABLES:
+            writer.parquet(f"{self.root}/{batch}")
+            return Staged(table, (batch,))
+        writer.partitionBy("scenario_id").parquet(f"{self.root}/{batch}")
+        parts = [name for name in self._names(f"{self.root}/{batch}") if name.startswith("scenario_id=")]
+        return Staged(table, tuple(f"{batch}/{name}" for name in parts))
+
+    def _rows(self, table: str, folders) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return conform(self.spark.read.schema(SCHEMAS[table]).parquet(path), table)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return conform(self.spark.read.schema(SCHEMAS[table]).option("basePath", f"{self.root}/{table}").parquet(*paths), table)
+
+    def staged_rows(self, staged: Staged) -> DataFrame:
+        return self._rows(staged.table, staged.folders)
+
+    def read(self, table: str) -> DataFrame:
+        return self._rows(table, self.folders[table])
 
     @property
     def scenarios(self) -> DataFrame:
@@ -81,36 +144,22 @@ class Store:
     def indicators(self) -> DataFrame:
         return self.read("indicators")
 
-    def _writer(self, df: DataFrame, table: str):
-        w = conform(df, table).write
-        return w.partitionBy("scenario_id") if table in FACT_TABLES else w
+    @property
+    def runs(self) -> DataFrame:
+        return self.read("runs")
 
     def create(self, **tables: DataFrame) -> "Store":
-        """Write the given tables (``scenario``, ``readings``, ``indicators``), replacing what they held."""
-        for table, rows in tables.items():
-            self._writer(rows, table).mode("overwrite").parquet(self.path(table))
+        """Write the given tables (``scenario``, ``readings``, ``indicators``, ``runs``) in place of what they held, as one version."""
+        self.commit(*[self.stage(table, rows) for table, rows in tables.items()], rewritten=tuple(tables))
         return self
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._writer(rows, table).mode("append").parquet(self.path(table))
-
-    def replace_partitions(self, table: str, rows: DataFrame) -> None:
-        """Swap every scenario present in ``rows`` for those rows; other scenarios stay."""
-        self._writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(table)
-        )
-
-    def rewrite_without(self, table: str, scenario_ids: DataFrame) -> DataFrame:
-        """Write ``table`` without the given scenario ids into a new folder and point the store at it.
+    def delete_scenarios(self, table: str, scenario_ids: DataFrame) -> DataFrame:
+        """Remove the rows of the given scenario ids (column ``scenario_id``) from one fact table and return the rest.
 
-        ``scenario_ids`` has a ``scenario_id`` column; an empty frame keeps
-        every row.  Returns the rewritten table.
+        No row is rewritten.  An empty frame removes nothing; rows of the scenario dimension stay.
         """
-        kept = self.read(table).join(scenario_ids.select("scenario_id").distinct(), "scenario_id", "left_anti")
-        target, turn = f"{table}-{uuid.uuid4().hex[:8]}", self.folders.get(table, (table, 0))[1] + 1
-        self._writer(kept, table).mode("errorifexists").parquet(f"{self.root.rstrip('/')}/{target}")
-        self.spark.createDataFrame([(table, target, turn)], MOVE_SCHEMA).write.mode("append").parquet(self._moved)
-        self.folders[table] = target, turn
+        ids = [row[0] for row in scenario_ids.select("scenario_id").distinct().collect()]  # one per scenario
+        self.commit(drop={table: ids})
         return self.read(table)
 
     def max_id(self, table: str) -> int:

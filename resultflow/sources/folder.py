@@ -39,12 +39,15 @@ from resultflow.sources.listing import DEFAULT_FOLDER, file_manifest, result_fil
 PLAN_COLUMNS = ["Model", "Indicator", "Value", "Unit", "Alias"]
 PLAN_FORBIDDEN = ["Component", "Zone"]
 TIME_COLUMN = "Time"
+EXACT_BELOW = 2.0**53  # from here on, neighbouring integers are the same double
+
 
 def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
     """Per-cell indicators whose sums describe a series.
 
     One regular expression decides whether the text is a number; integer and
-    decimal literals are told apart by their characters.
+    decimal literals are told apart by their characters.  Integers that a double
+    can't hold exactly are also hashed by their digits.
     """
     value = coerce_double(raw)
     vn = normalized_double(value)
@@ -52,6 +55,8 @@ def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
     has_value = value.isNotNull()
     lowered = F.lower(raw)
     integer = has_value & (F.instr(lowered, "n") == 0) & (F.instr(raw, ".") == 0) & (F.instr(lowered, "e") == 0)
+    digits = F.coalesce(F.trim(raw).try_cast("decimal(38,0)").cast("string"), F.trim(raw))
+    large = integer & (F.abs(value) >= EXACT_BELOW)
     out = {
         "missing": F.when(~present, 1).otherwise(0),
         "text": F.when(present & ~has_value, 1).otherwise(0),
@@ -61,8 +66,10 @@ def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
     }
     hashes = {
         "h_num": F.when(has_value, F.xxhash64(vn)),
+        "h_int": F.when(large, F.xxhash64(digits)),
         "h_txt": F.when(present, F.xxhash64(raw)),
         "hp_num": F.when(has_value, F.xxhash64(line_key, vn)),
+        "hp_int": F.when(large, F.xxhash64(line_key, digits)),
         "hp_txt": F.when(present, F.xxhash64(line_key, raw)),
     }
     for name, h in hashes.items():
@@ -72,12 +79,13 @@ def _cell_measures(raw: Column, line_key: Column) -> dict[str, Column]:
 
 
 _COUNTS = ["missing", "text", "ints", "zeros", "ones"]
-_HASHES = [f"{h}_{k}" for h in ("h_num", "h_txt", "hp_num", "hp_txt") for k in range(_PIECES)]
+_HASHES = [f"{h}_{k}" for h in ("h_num", "h_int", "h_txt", "hp_num", "hp_int", "hp_txt") for k in range(_PIECES)]
 
 
 def _named_fields(fields: Column, kind_is_plan: Column) -> Column:
     """Header fields that carry a name, as array<struct<pos, name>>, repeats suffixed '.1', '.2'.
 
+    A suffix is left out where it would give a name that the header has already.
     Empty names are dropped, and so are names starting with 'Unnamed' (in any
     case for plan files).
     """
@@ -92,7 +100,9 @@ def _named_fields(fields: Column, kind_is_plan: Column) -> Column:
 
     def mangle(x: Column, i: Column) -> Column:
         earlier = F.size(F.filter(F.slice(named, 1, i), lambda y: y["name"] == x["name"]))
-        name = F.when(earlier > 0, F.concat(x["name"], F.lit("."), earlier.cast("string"))).otherwise(x["name"])
+        numbered = F.transform(F.sequence(F.lit(1), earlier + F.size(named)), lambda k: F.concat(x["name"], F.lit("."), k.cast("string")))
+        free = F.filter(numbered, lambda y: ~F.exists(named, lambda z: z["name"] == y))
+        name = F.when(earlier > 0, F.get(free, earlier - 1)).otherwise(x["name"])
         return F.struct(x["pos"].alias("pos"), name.alias("name"))
 
     return F.transform(named, mangle)
@@ -304,13 +314,16 @@ class ResultFolder:
         out = out.withColumn("is_zero", numeric_full & (F.col("zeros") == F.col("data_lines")))
         out = out.withColumn("is_one", numeric_full & (F.col("ones") == F.col("data_lines")))
         is_text = F.col("value_type") == "text"
-        def signature(prefix_text: str, prefix_num: str) -> Column:
-            text = F.struct(*[F.col(f"{prefix_text}_{k}").alias(f"p{k}") for k in range(_PIECES)])
-            num = F.struct(*[F.col(f"{prefix_num}_{k}").alias(f"p{k}") for k in range(_PIECES)])
-            return F.when(is_text, text).otherwise(num)
+        is_int = F.col("value_type") == "int"
+
+        def signature(prefix: str) -> Column:
+            """Text series compare their text, integer series exact numbers, others doubles."""
+            sums = lambda name: [F.col(f"{prefix}_{name}_{k}") for k in range(_PIECES)]
+            return F.array(*[F.when(is_text, text).otherwise(number) for text, number in zip(sums("txt"), sums("num"))],
+                           *[F.when(is_int, exact).otherwise(0) for exact in sums("int")])
 
-        out = out.withColumn("sig_multiset", signature("h_txt", "h_num"))
-        out = out.withColumn("sig_positional", signature("hp_txt", "hp_num"))
+        out = out.withColumn("sig_multiset", signature("h"))
+        out = out.withColumn("sig_positional", signature("hp"))
         eligible = (
             (F.col("group_size") > 1) & (F.col("n_series") >= 2) & (F.col("data_lines") >= 1)
             & ~F.col("is_zero") & ~F.col("is_one")

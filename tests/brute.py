@@ -82,13 +82,17 @@ def name_parts(name: str):
 
 
 def named_fields(fields, plan: bool):
-    out, seen = [], {}
-    for i, f in enumerate(fields, start=1):
-        if f == "" or (f.lower().startswith("unnamed") if plan else f.startswith("Unnamed")):
-            continue
-        k = seen.get(f, 0)
-        seen[f] = k + 1
-        out.append((i, f if k == 0 else f"{f}.{k}"))
+    kept = [(i, f) for i, f in enumerate(fields, start=1)
+            if f != "" and not (f.lower().startswith("unnamed") if plan else f.startswith("Unnamed"))]
+    taken, out = {f for _, f in kept}, []
+    given = set()
+    for i, f in kept:
+        name, k = f, 0
+        while name in given or (k and name in taken):
+            k += 1
+            name = f"{f}.{k}"
+        given.add(name)
+        out.append((i, name))
     return out
 
 
@@ -150,6 +154,8 @@ class File:
         col = self.column(pos)
         if vt == "text":
             return vt, col
+        if vt == "int":
+            return vt, [int(r) for r in col]
         return vt, [None if r is None else to_double(r) + 0.0 for r in col]
 
     def duplicates(self, positional: bool):

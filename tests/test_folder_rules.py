@@ -51,6 +51,13 @@ FILES = {
     12: ("data/1y_base_results_plan.csv", ["Model;Indicator;Value", "A;B;1"]),
     13: ("data/notes.log", ["hello"]),
     14: ("data/_1y_results_rollinghorizon.csv", ["Time;X_Y.z;X_W.z", "0;5;5", "1;6;6", "1;6;6"]),
+    # integers that are the same double but not the same number, and as decimals the same
+    16: ("data/1y_large_results_rollinghorizon.csv", [
+        "Time;Id_A.n;Id_B.n;Id_C.n;Id_D.n;Id_E.n;Id_A.n.1;Id_A.n",
+        "0;9007199254740992;9007199254740993;+9007199254740993;9007199254740992;9007199254740993;5;6",
+        "1;3;3;3;3.0;3.0;7;8",
+    ]),
+    17: ("data/1y_large_results_PLAN.csv", ["Model;Indicator;Value;A;A.1;A;A", "Id_A;n;1;a;b;c;d"]),
     # the same outputs as file 1 under another scenario, one series changed and a blank line inside
     15: ("data/1y_high_results_rollinghorizon.csv", [
         "Time;Gas_North.Power;Gas_South.Power;Gas_East.Power;Wind_North.On;Pv_North.Power;Objective",
@@ -113,6 +120,9 @@ def test_made_up_folder_prunes_as_expected(spark):
     assert (1, "Gas", "South", "Power") not in names
     # the repeated header name is renamed and duplicates the first one
     assert sum(1 for n in names if n[0] == 2 and n[1] == "Heat" and n[2] == "Süd") == 1
+    assert {n[2] for n in names if n[0] == 16 and n[3] == "n"} == {"A", "B", "D"}
+    extras = next(r.extras for r in folder.plan_rows().collect() if r.file_id == 17)
+    assert extras == ["A=a", "A.1=b", "A.2=c", "A.3=d"]
     positional = {(r.file_id, r.zone) for r in reshape.timeseries_to_long(folder, match="positional").collect()}
     assert (1, "South") in positional
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from resultflow.functions.values import seconds_to_timestamp, whole_hour
+from resultflow.operators.quality import ConstraintError
 from resultflow.plans.ingest import load_facts, reading_slot
 from resultflow.session import new_work_dir
 from resultflow.sinks.export import read_timeseries_export
-from resultflow.sinks.store import READING_SCHEMA, SCENARIO_SCHEMA, Store
+from resultflow.sinks.store import INDICATOR_SCHEMA, READING_SCHEMA, SCENARIO_SCHEMA, ConflictError, Store
 from resultflow.streaming.arrivals import read_listing_stream, store_series_stats_stream
 
 NOON = dt.datetime(2019, 6, 1, 12)
@@ -33,17 +35,72 @@ def ids(store):
 def test_a_delete_lasts_when_the_store_is_opened_again(spark):
     store = small_store(spark, [reading(1, 1), reading(2, 2)])
     for gone, left in ((1, [2]), (2, [])):
-        store.rewrite_without("readings", spark.createDataFrame([(gone,)], "scenario_id int"))
+        store.delete_scenarios("readings", spark.createDataFrame([(gone,)], "scenario_id int"))
         assert ids(store) == left
         assert ids(Store(spark, store.root)) == left
 
 
-def test_replacing_a_key_removes_the_rows_of_all_its_ids(spark):
+KEYED = "duration string, scenario string, file_id bigint, line_no int, width int, pos int, "
+
+
+def batches(spark):
+    """A reading and an indicator of a stored key, and a reading of a new one."""
+    rows = [("1y", "base", 1, 2, 2, 2, *reading(0, 0)[1:6]), ("4w", "new", 2, 2, 2, 2, *reading(0, 0, None)[1:6])]
+    return {"readings": spark.createDataFrame(rows, KEYED + "time timestamp_ntz, component string, zone string, parameter string, value double"),
+            "indicators": spark.createDataFrame([("1y", "base", 3, 2, 1, 1, "Gas", "North", "Cost", 2.0, None, None)],
+                                                KEYED + "component string, zone string, indicator string, value double, unit string, alias string")}
+
+
+def load(spark, store, **options):
+    keys = spark.createDataFrame([("1y", "base"), ("4w", "new"), ("1y", "high")], "duration string, scenario string")
+    return load_facts(store, batches(spark), keys, {"readings": keys, "indicators": keys}, **options)
+
+
+def test_replacing_a_key_removes_the_rows_of_all_its_ids_in_one_version(spark):
     store = small_store(spark, [reading(1, 1), reading(2, 20), reading(3, 2)])
-    key = "duration string, scenario string"
-    staged = spark.createDataFrame([("1y", "base", *reading(9, 1))], f"{key}, {READING_SCHEMA}")
-    load_facts(store, staged, "readings", spark.createDataFrame([("1y", "base")], key))
-    assert ids(Store(spark, store.root)) == [3, 9]
+    new, broken = load(spark, store)
+    assert [tuple(r) for r in new.collect()] == [(21, "4w", "new")] and broken == []
+    after = Store(spark, store.root)
+    assert after.versions() == [1, 2] and after.version == 2
+    assert sorted((r["id"] <= 3, r["scenario_id"]) for r in after.readings.collect()) == [(False, 1), (False, 21), (True, 2)]
+    assert [r["scenario_id"] for r in after.indicators.collect()] == [1]
+    before = after.at(1)
+    assert (ids(before), before.indicators.count(), before.scenarios.count()) == ([1, 2, 3], 0, 3)
+
+
+def test_a_load_that_stops_before_its_commit_changes_nothing(spark, monkeypatch):
+    store = small_store(spark, [reading(1, 1), reading(3, 2)])
+
+    def stop(*_args, **_options):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load(spark, store)
+    again = Store(spark, store.root)
+    assert (again.versions(), ids(again), again.scenarios.count(), again.indicators.count()) == ([1], [1, 3], 3, 0)
+    load(spark, again)
+    assert Store(spark, store.root).readings.count() == 3
+
+
+def test_rows_that_break_a_rule_stop_the_load_before_the_store_changes(spark):
+    store = small_store(spark, [reading(1, 1)])
+    wrong = batches(spark)["readings"].withColumn("zone", F.lit("z" * 101))
+    keys = wrong.select("duration", "scenario")
+    with pytest.raises(ConstraintError):
+        load_facts(store, {"readings": wrong}, keys, {"readings": keys})
+    again = Store(spark, store.root)
+    assert (again.versions(), ids(again), again.scenarios.count()) == ([1], [1], 3)
+
+
+def test_the_second_of_two_loads_at_a_time_fails(spark):
+    store = small_store(spark, [reading(1, 1)])
+    other = Store(spark, store.root)
+    store.create(readings=spark.createDataFrame([reading(2, None)], READING_SCHEMA))
+    with pytest.raises(ConflictError):
+        other.create(indicators=spark.createDataFrame([], INDICATOR_SCHEMA))
+    assert ids(Store(spark, store.root)) == [2]
 
 
 def test_places_in_very_long_files_exceed_32_bits(spark):
