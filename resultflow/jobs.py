@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultflow.operators import file_reports, merged_reports, pruning, reshape, scenarios, store_reports
+from resultflow.operators import file_reports, merged_reports, pruning, quality, reshape, scenarios, store_reports
+from resultflow.operators.horizons import stitch_horizons as _stitch
+from resultflow.operators.lineage import load_lineage as _lineage
+from resultflow.operators.plan_history import plan_changes as _plan_changes
 from resultflow.operators.quality import REPORT
 from resultflow.operators.quality import constraint_violations as _violations
 from resultflow.operators.typical_days import typical_day_clusters as _typical_days
@@ -19,6 +22,7 @@ from resultflow.plans.ingest import (
     FACT_TABLE, IngestPlan, indicators_batch, indicators_with_keys, ingest_directory as _ingest, load_facts, reading_slot,
     readings_batch, store_with_keys,
 )
+from resultflow.plans.refresh import refresh_store as _refresh
 from resultflow.session import ensure_checkpoint_dir, new_work_dir
 from resultflow.sinks import export
 from resultflow.sinks.store import Store, conform
@@ -227,6 +231,16 @@ def cross_file_identical_series(spark, folder):
     return file_reports.cross_file_identical_series(result_folder(spark, folder))
 
 
+def stitch_horizons(spark, folder):
+    """One continuous series per file and kept series, later windows winning over earlier ones."""
+    return _stitch(result_folder(spark, folder))
+
+
+def plan_changes(spark, folder):
+    """What each new export of a scenario's plan added, removed or changed."""
+    return _plan_changes(result_folder(spark, folder, "plan"))
+
+
 # ---------------------------------------------------------------- scenarios and decisions
 def distinct_scenarios(spark, folder):
     """Scenario keys of this run's long and plan rows with row counts."""
@@ -309,6 +323,21 @@ def constraint_violations(spark, folder):
     return _violations(s, r, i)
 
 
+def incoming_rule_breaks(spark, folder):
+    """Incoming rows that break a rule of the store, written to a table of their own."""
+    rf, path = result_folder(spark, folder, None), new_work_dir(spark, "broken-rows")
+    found = quality.incoming_rule_breaks(readings_batch(reshape.timeseries_to_long(rf, with_positions=True)),
+                                         indicators_batch(reshape.plans_to_rows(rf, with_source=True)))
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def load_lineage(spark, folder):
+    """Which file filled which scenario, and when a later load replaced its rows."""
+    t = tables(spark, folder)
+    return _lineage(t.store_runs, t.store_scenarios, t.result_files)
+
+
 def facts_with_scenario(spark, folder):
     """Stored readings with their scenario key."""
     s, r, _ = stored(spark, folder)
@@ -394,6 +423,14 @@ def ingest_directory(spark, folder):
     return store_with_keys(store)
 
 
+def refresh_store(spark, folder):
+    """Stored readings after replacing every scenario whose newest result file isn't loaded as it is now."""
+    store, t = store_copy(spark, folder, "store"), tables(spark, folder)
+    store.create(runs=t.store_runs)
+    _refresh(t.result_files, t.result_lines, store, on_violation=REPORT).write.parquet(f"{store.root}/rejected_files")
+    return store_with_keys(store)
+
+
 def _ingest_inputs(spark, folder, store: Store, answers: DataFrame | None = None):
     t = tables(spark, folder)
     return (t.result_files, t.result_lines, t.load_answers if answers is None else answers,

@@ -132,6 +132,10 @@ class Store:
     def read(self, table: str) -> DataFrame:
         return self._rows(table, self.folders[table])
 
+    def bytes(self, table: str) -> int:
+        """Size of the files that hold a table's current rows."""
+        return sum(self._fs.getContentSummary(self._path(f"{self.root}/{folder}")).getLength() for folder in self.folders[table])
+
     @property
     def scenarios(self) -> DataFrame:
         return self.read("scenario")

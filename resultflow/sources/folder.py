@@ -147,6 +147,13 @@ class ResultFolder:
             files = files.join(self.only.select("file_id").distinct(), "file_id", "left_semi")
         return files.select("file_id", "kind", "name", "duration", "scenario", "modified_at").checkpoint(eager=True)
 
+    def restricted(self, files: DataFrame) -> "ResultFolder":
+        """The same folder with only the given files (``file_id``); what is known of them isn't worked out again."""
+        other = ResultFolder(self.listing, self.raw_lines, self.start, self.folder, files, self.kind)
+        other.candidates = self._materialize(self.candidates.join(files, "file_id", "left_semi"))
+        other.file_info = self._materialize(self.file_info.join(files, "file_id", "left_semi"))
+        return other
+
     def distinct_lines(self, files: DataFrame) -> DataFrame:
         """Distinct (file_id, kind, line_no, line) of the given files.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = [
     "result_files", "result_lines", "store_scenarios", "store_readings", "store_indicators", "load_answers",
-    "store_profiles",
+    "store_profiles", "store_runs",
 ]
 
 

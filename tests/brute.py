@@ -214,6 +214,25 @@ class File:
                             c, z, pa, raw, to_double(raw)))
         return out
 
+    def numbered_rows(self):
+        """Surviving cells with line number and position: (line_no, pos, time, component, zone, parameter, value)."""
+        names = dict(self.series)
+        return [(n, p, to_time(self.cell(f, self.time_pos)), *name_parts(names[p]), to_double(self.cell(f, p)))
+                for p in self.survivors() for n, f in self.data]
+
+    def plan_rows(self):
+        """(line_no, component, zone, indicator, value, unit, alias) of a plan file."""
+        pos = {}
+        for p, n in self.named:
+            pos.setdefault(n, p)
+        out = []
+        for n, f in self.data:
+            model, indicator, value, unit, alias = (self.cell(f, pos.get(c)) for c in ("Model", "Indicator", "Value", "Unit", "Alias"))
+            component, _, zone = (model if model is not None else "nan").strip().partition("_")
+            zone = zone if "_" in (model or "").strip() else "Central"
+            out.append((n, component, zone, indicator if indicator is not None else "nan", to_double(value), unit, alias))
+        return out
+
 
 def load_files(listing_rows, line_rows, folder="data"):
     """listing_rows: (file_id, path); line_rows: (file_id, line_no, line)."""
