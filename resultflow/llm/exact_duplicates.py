@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -111,6 +112,11 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> DataF
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one row each, with the columns of ``docs``."""
-    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """The documents that stay, one row each, with the columns of ``docs``.
+
+    Of rows that share a ``doc_id`` only those with a text that another one has too go.
+    """
+    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id", "text_sha256").distinct()
+    lowered = F.translate(F.coalesce(docs["text"], F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & (F.sha2(lowered, 256) == dropped["text_sha256"]),
+                     "left_anti").dropDuplicates(["doc_id", "text"])

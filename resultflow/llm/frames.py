@@ -23,6 +23,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Rename columns that are called like one of ``names``; the second result gives ``withColumnsRenamed`` the way back."""
+    taken = {c.lower() for c in df.columns} | set(names)
+    back = {}
+    for column in df.columns:
+        if column.lower() in names:
+            other = column
+            while other.lower() in taken:
+                other += "_"
+            taken.add(other.lower())
+            back[other] = column
+    return df.withColumnsRenamed({column: other for other, column in back.items()}), back
+
+
 def with_running_totals(df: DataFrame, order: list, totals: dict[str, str]) -> DataFrame:
     """Add, for each entry ``name: size``, the sum of ``size`` over all rows before this one.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,13 +12,17 @@ from pyspark.sql import functions as F
 
 from resultflow.llm.components import connected_components
 from resultflow.llm.frames import stored
-from resultflow.llm.shingles import min_hashes, shingle_sets
+from resultflow.llm.shingles import min_hashes, scramble, shingle_sets
+from resultflow.operators.joins import join_file_frame
 
 TOKENS = 24          # minwise tokens kept per document, from which the paths choose
 TREES = 8            # independent trees; each finds a pair at the threshold with chance of about 2 in 3
 DEPTH = 2            # tokens that documents must share before their node is looked at
 NODE_WORK = 200_000_000  # members times shingles of a node that is compared in one piece
 BLOCK_HUBS = 48      # documents of a node that are compared with all its blocks
+PIECE = 2000         # members of a node whose tokens are compared all with all
+PLACES = 8           # tokens by which larger nodes are cut into pieces for that
+MISSED = 1e-5        # chance for a pair at the threshold to have fewer equal tokens than are asked for
 
 
 def _signatures(shingle_size: int):
@@ -29,13 +36,13 @@ def _signatures(shingle_size: int):
                 counts = np.diff(offsets)
                 whole = [np.bitwise_xor.reduce(shingles * np.uint64(0x9FB21C651E98DF25) >> np.uint64(1))
                          if n else 0 for n, shingles in zip(counts, np.split(shingles, offsets[1:-1]))]
-                total = np.add.reduceat(np.append(shingles, 0), offsets[:-1]) if len(part) else np.zeros(0, np.uint64)
+                total = np.add.reduceat(np.append(shingles, np.uint64(0)), offsets[:-1]) if len(part) else np.zeros(0, np.uint64)
                 tokens = (min_hashes(shingles, offsets, seeds) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(np.array(whole, np.uint64).view(np.int64)),
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(counts, pa.int64()), pa.array(np.array(whole, np.uint64).view(np.int64)),
                      pa.array(total.astype(np.uint64).view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, tokens.size + 1, TOKENS), pa.int32()), pa.array(tokens.ravel()))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "tokens"])
+                    names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "tokens"])
     return run
 
 
@@ -65,6 +72,89 @@ def _branch(nodes: DataFrame, similarity: float) -> DataFrame:
             .withColumn("node", F.xxhash64("node", "place", F.element_at("tokens", F.col("place")))).drop("place"))
 
 
+def least_equal_tokens(similarity: float) -> int:
+    """How many of the tokens two documents at the threshold have in common, but for a chance of ``MISSED``."""
+    chance = 0.0
+    for count in range(TOKENS + 1):
+        chance += comb(TOKENS, count) * similarity**count * (1 - similarity)**(TOKENS - count)
+        if chance > MISSED:
+            return count
+
+
+def _connected(pieces: np.ndarray, sketches: np.ndarray, least: int) -> np.ndarray:
+    """For each row the first row that it hangs together with through rows of its piece with ``least`` equal tokens."""
+    first = np.arange(len(pieces))
+    at = np.arange(len(pieces))
+    for step in range(1, PIECE):
+        at = at[at < len(pieces) - step]
+        at = at[pieces[at] == pieces[at + step]]
+        if not len(at):
+            break
+        one = at[first[at] != first[at + step]]
+        one = one[np.count_nonzero(sketches[one] == sketches[one + step], axis=1) >= least]
+        other = one + step
+        while len(one):
+            np.minimum.at(first, np.maximum(first[one], first[other]), np.minimum(first[one], first[other]))
+            while (first[first] != first).any():
+                first = first[first]
+            apart = first[one] != first[other]
+            one, other = one[apart], other[apart]
+    return first
+
+
+def _with_partners(least: int):
+    """The groups of a piece's members that hang together by their tokens; pieces arrive sorted.
+
+    A group is named after its members, so that one found again in another tree is the same.
+    """
+    def groups(rows, pieces):
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
+        first = _connected(pieces, sketches, least)
+        names = np.zeros(len(first), np.uint64)
+        np.add.at(names, first, scramble(rows.column("doc_id").to_numpy().view(np.uint64) + np.uint64(1)))
+        several = np.bincount(first, minlength=len(first))[first] > 1
+        named = rows.select(["doc_id", "n_shingles"]).add_column(0, "node", pa.array(names[first].view(np.int64)))
+        return named.filter(pa.array(several))
+
+    def run(batches):
+        waiting = None
+        for batch in itertools.chain(batches, [None]):
+            rows = waiting if batch is None else batch if waiting is None else pa.concat_batches([waiting, batch])
+            if rows is None or not len(rows):
+                continue
+            pieces = rows.column("piece").to_numpy()
+            whole = len(rows) if batch is None else int(np.searchsorted(pieces, pieces[-1]))
+            waiting = rows.slice(whole)
+            if whole:
+                yield groups(rows.slice(0, whole), pieces[:whole])
+    return run
+
+
+def _promising(nodes: DataFrame, least: int) -> DataFrame:
+    """Nodes of documents that may be similar, judged by their tokens alone.
+
+    So full sets are only sent for documents that have a likely partner, not for all that share a passage,
+    and once for partners that meet in several trees.  A node with very many members is cut into pieces by several of its tokens; in pieces that are
+    still large nearly all are alike, and all of their members stay.
+    """
+    def with_sizes(rows, key):
+        counts = rows.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
+        return rows.join(counts, key)
+
+    sketch = F.to_binary(F.array_join(F.transform("tokens", lambda t: F.lpad(F.hex(t.bitwiseAND(F.lit(255))), 2, "0")), ""), F.lit("hex"))
+    nodes = stored(with_sizes(nodes.select("node", "doc_id", "n_shingles", sketch.alias("sketch")), "node"), "nodes")
+    columns = ["node", "piece", "doc_id", "n_shingles", "sketch"]
+    place = F.pmod(F.xxhash64("node"), F.lit(TOKENS // PLACES)) + 1
+    tokens = [F.substring("sketch", (place + i * (TOKENS // PLACES)).cast("int"), F.lit(1)) for i in range(PLACES)]
+    cut = nodes.where(F.col("members") > PIECE).drop("members").withColumn(
+        "piece", F.explode(F.array(*[F.xxhash64("node", F.lit(i), token) for i, token in enumerate(tokens)])))
+    cut = with_sizes(cut, "piece")
+    compared = nodes.where(F.col("members") <= PIECE).withColumn("piece", F.col("node")).select(*columns).union(
+        cut.where(F.col("members") <= PIECE).select(*columns))
+    found = compared.repartition("piece").sortWithinPartitions("piece").mapInArrow(_with_partners(least), "node long, doc_id long, n_shingles long")
+    return found.union(cut.where(F.col("members") > PIECE).select("piece", "doc_id", "n_shingles")).distinct()
+
+
 def linked_members(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all members of a node that are connected through similar members.
 
@@ -144,6 +234,7 @@ def _nodes(texts: DataFrame, similarity: float) -> DataFrame:
     nodes = texts.withColumn("node", F.explode(F.array(*[F.xxhash64(F.lit(tree)) for tree in range(TREES)])))
     for _ in range(DEPTH):
         nodes = _branch(nodes, similarity)
+    nodes = stored(_promising(nodes, least_equal_tokens(similarity)), "promising")
     sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("load"))
                    .where("members > 1").withColumn("portions", _portions(F.col("members"), F.col("load"))), "nodes")
     draw = F.xxhash64("node", "doc_id")
@@ -201,8 +292,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_size: int = 5) -
 
     Texts with the same set of shingles are one from the start.  The others walk
     down independent random trees, each step sorting them by one of their
-    minwise tokens; documents that reach the same node are compared on their full
-    sets.  A pair at a threshold of 80 % or more is met in at least one tree with a
+    minwise tokens; documents that reach the same node and have enough tokens in common are compared
+    on their full sets.  A pair at a threshold of 80 % or more is met in at least one tree with a
     chance of over 99.9 %, a closer pair more surely; what is linked is always right.
     Documents that meet in nodes too crowded to compare all pairs are joined once
     more through their rarest shingles, which misses no pair.
@@ -213,16 +304,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_size: int = 5) -
     ``doc_id`` link only through the equality of their sets and are kept if none of the equal
     ones has an id; an empty table gives no rows.
     """
-    signed = stored(docs.select("doc_id", "text").mapInArrow(
-        _signatures(shingle_size), "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>"), "signatures")
+    return _grouped(docs, percent, shingle_size).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, percent: int, shingle_size: int = 5) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``text_hash``, which tells rows with the same ``doc_id`` apart."""
+    signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _signatures(shingle_size), "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, tokens array<int>"), "signatures")
     key = ["n_shingles", "set_a", "set_b"]
     whole = signed.where("n_shingles > 0")
-    classes = stored(whole.groupBy(*key).agg(F.min("doc_id").alias("first_id")), "classes")
-    firsts = (whole.join(classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), *key), ["doc_id", *key])
-              .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "tokens"))
-    members = _nodes(stored(firsts, "firsts"), percent / 100)
-    wanted = members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
+    # Each distinct set goes by its smallest doc_id; where several sets share that, the others get a number of their own.
+    same_id = Window.partitionBy("first_id").orderBy(*key)
+    classes = stored(whole.groupBy(*key).agg(F.min("doc_id").alias("first_id")).withColumn(
+        "id", F.when(F.row_number().over(same_id) == 1, F.col("first_id")).otherwise(F.xxhash64("first_id", *key))), "classes")
+    firsts = stored(whole.join(classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "id", *key), ["doc_id", *key])
+                    .dropDuplicates(["id"]).select(F.col("id").alias("doc_id"), F.col("doc_id").alias("own_id"), "text_hash", "n_shingles", "tokens"), "firsts")
+    members = _nodes(firsts.select("doc_id", "n_shingles", "tokens"), percent / 100)
+    wanted = stored(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+                    .join(firsts.select("doc_id", "own_id", "text_hash"), "doc_id"), "wanted")
+    texts = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("text_hash"), "text")
+    sets = stored(join_file_frame(texts, wanted, ["own_id", "text_hash"]).select("doc_id", "text")
                   .mapInArrow(_sets(shingle_size), "doc_id long, shingles binary"), "sets")
     links = _links_within(members, sets, percent)
     labels = connected_components(links)
@@ -230,14 +331,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_size: int = 5) -
     if not crowd.isEmpty():
         rest = _sharing_rare_shingles(sets.join(crowd, "doc_id"), labels.select(F.col("id").alias("doc_id"), "component"), percent)
         labels = connected_components(links.unionByName(_links_within(rest, sets, percent)))
-    labels = labels.select(F.col("id").alias("first_id"), "component")
-    labelled = classes.join(labels, "first_id", "left").select(*key, F.coalesce("component", "first_id").alias("component_id"))
-    grouped = signed.select("doc_id", *key).join(labelled, key, "left")
+    least = labels.join(classes.select("id", "first_id"), "id").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labelled = classes.join(labels.join(least, "component").select("id", "component_id"), "id", "left").select(
+        *key, F.coalesce("component_id", "first_id").alias("component_id"))
+    grouped = signed.select("doc_id", "text_hash", *key).join(labelled, key, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
 
 
 def one_per_group(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents with one of each group of near duplicates; columns are those of ``docs``."""
-    dropped = near_duplicates(docs, percent).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents with one of each group of near duplicates; columns are those of ``docs``.
+
+    Of rows that share a ``doc_id`` only those with a text that is found elsewhere go.
+    """
+    dropped = _grouped(docs, percent).where("not kept and doc_id is not null").select("doc_id", "text_hash").distinct()
+    return docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"]), "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resultflow.llm.frames import stored, with_running_totals
+from resultflow.llm.frames import set_aside, stored, with_running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -104,6 +104,7 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     A document used several times appears several times; one that is cut keeps
     its first words.  Columns are those of ``docs``.
     """
+    docs, names = set_aside(docs, ["_id", "_hash", "_size", "_use", "_position"])
     uses = mixed.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                                            F.col("size").alias("_size"), F.explode("passes").alias("_use"))
     matched = docs.join(uses, (F.col("doc_id").eqNullSafe(F.col("_id")))
@@ -111,4 +112,4 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     text = F.when(F.col("_use.words") < F.col("_size"), first_words(F.col("text"), F.col("_use.words")))
     position = F.col("_use.position").alias("_position")
     return (matched.select(*[F.coalesce(text, "text").alias(c) if c == "text" else F.col(c) for c in docs.columns], position)
-            .repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").drop("_position"))
+            .repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").drop("_position").withColumnsRenamed(names))

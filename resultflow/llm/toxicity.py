@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resultflow.llm.frames import set_aside
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6, 7, 8)
@@ -170,4 +172,5 @@ def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't more likely toxic than not; columns are those of ``docs``."""
-    return with_toxicity(docs, labels).where("_score < 0.5").drop("_score", "_offending")
+    docs, names = set_aside(docs, ["_score", "_offending"])
+    return with_toxicity(docs, labels).where("_score < 0.5").drop("_score", "_offending").withColumnsRenamed(names)
