@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultflow.llm.frames import stored, with_running_totals
@@ -22,6 +22,7 @@ from resultflow.llm.frames import stored, with_running_totals
 # How the vocabulary's tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"  # has the id after the last rank, also where a text contains it
 DIMENSIONS = 4
 BITS = 8
 REMEMBERED = 300_000
@@ -32,20 +33,22 @@ class Tokenizer:
 
     No token crosses from a word to the space after it, so words with their
     leading space can be encoded one by one.  Texts with white space after a
-    space are encoded whole, as runs of white space are cut by what follows them.
+    space are encoded whole, as runs of white space are cut by what follows them;
+    so are texts that contain the end-of-text token.
     """
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.size = max(ranks.values()) + 1
+        special = {END_OF_TEXT: max(ranks.values()) + 1}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.size = special[END_OF_TEXT] + 1
         self.known: dict[str, bytes] = {}
-        self.run_of_space = re.compile(r" \s|\0")
+        self.whole = re.compile(r" \s|\0|" + re.escape(END_OF_TEXT))
 
     def ids(self, text: str) -> bytes:
         """The text's token ids as 32-bit integers, one after the other."""
-        if self.run_of_space.search(text):
-            return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        if self.whole.search(text):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known, found = self.known, []
@@ -72,9 +75,10 @@ def _tokenise(vocabulary: bytes, end_id: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([next(rows) for _ in tokens], pa.int64()), part.column("doc_id"),
                      pa.array([len(ids) for ids in tokens], pa.int64()),
+                     part.column("period"),
                      pa.array([ids.astype(np.uint16 if tokenizer.size <= 65536 else np.uint32).tobytes() for ids in tokens], pa.binary()),
                      *[pa.array(places[:, i]) for i in range(DIMENSIONS)]],
-                    names=["row", "doc_id", "doc_tokens", "tokens", *[f"x{i}" for i in range(DIMENSIONS)]])
+                    names=["row", "doc_id", "doc_tokens", "period", "tokens", *[f"x{i}" for i in range(DIMENSIONS)]])
     return run
 
 
@@ -144,7 +148,7 @@ PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 
 
 def pack(docs: DataFrame, vocabulary_dir: str | None = None, length: int = 1024, end_id: int = 0,
-         with_ids: bool = False) -> DataFrame:
+         with_ids: bool = False, period: Column | None = None) -> DataFrame:
     """Cut the documents' tokens into sequences of ``length``, in the order of a Hilbert curve.
 
     Each document's tokens are projected by fixed random signs to a few numbers;
@@ -153,6 +157,10 @@ def pack(docs: DataFrame, vocabulary_dir: str | None = None, length: int = 1024,
     at the very end doesn't fill a sequence; it goes to shorter ones whose lengths
     are powers of two, which need no padding.
 
+    Where documents have to be trained on in a given order, ``period`` numbers the
+    stretches of training: earlier ones fill earlier sequences, and the curve orders
+    the documents within each.
+
     Returns one row per piece: ``doc_id, start`` and ``length`` (in the
     document's ids), ``ids_crc32, doc_tokens, sequence_id, offset`` and, with
     ``with_ids``, ``token_ids``.  Every document ends with ``end_id``, so null and
@@ -162,13 +170,13 @@ def pack(docs: DataFrame, vocabulary_dir: str | None = None, length: int = 1024,
     with open(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         vocabulary = file.read()
     axes = [f"x{i}" for i in range(DIMENSIONS)]
-    tokens = stored(docs.select("doc_id", "text").mapInArrow(
+    tokens = stored(docs.select("doc_id", "text", (F.lit(0) if period is None else period).cast("int").alias("period")).mapInArrow(
         _tokenise(vocabulary, end_id),
-        "row long, doc_id long, doc_tokens long, tokens binary, " + ", ".join(f"{x} double" for x in axes)), "tokens")
+        "row long, doc_id long, doc_tokens long, period int, tokens binary, " + ", ".join(f"{x} double" for x in axes)), "tokens")
     total, *seen = tokens.agg(F.sum("doc_tokens"), *[F.avg(x) for x in axes], *[F.stddev_pop(x) for x in axes]).first()
     centre, spread = [x or 0.0 for x in seen[:DIMENSIONS]], [x or 1.0 for x in seen[DIMENSIONS:]]
-    placed = stored(tokens.select("row", "doc_tokens", _keys(centre, spread)(F.struct(*axes)).alias("curve")), "curve")
-    starts = with_running_totals(placed, ["curve", "row"], {"start": "doc_tokens"}).select("row", "start")
+    placed = stored(tokens.select("row", "doc_tokens", "period", _keys(centre, spread)(F.struct(*axes)).alias("curve")), "curve")
+    starts = with_running_totals(placed, ["period", "curve", "row"], {"start": "doc_tokens"}).select("row", "start")
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return (tokens.select("row", "doc_id", "doc_tokens", "tokens").join(starts, "row")
             .mapInArrow(_cut(length, total or 0, with_ids), kinds + ", token_ids array<int>" * with_ids))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from resultflow.llm import (balanced_shards, collocations, curve_packing, exact_duplicates, near_duplicates, pii_surrogates,
                             repeated_spans, source_mixing, topk_search, toxicity, warc_archives)
-from resultflow.llm.frames import read_table
+from resultflow.llm.frames import read_table, stored
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +29,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix with weights 1, 2 and 3 by source takes, and when they are due."""
-    sizes = source_mixing.document_sizes(read_table(spark, folder, "documents"))
-    schedule = source_mixing.cyclic_schedule(sizes, WEIGHTS, OPENINGS)
-    return source_mixing.mix(sizes, schedule).select("doc_id", "source", "size", "source_size", "target", "taken", "passes")
+    """Documents mixed with weights 1, 2 and 3 by source and written in the order of training: words taken of each, and when they are due."""
+    docs = read_table(spark, folder, "documents")
+    sizes = source_mixing.document_sizes(docs)
+    mixed = stored(source_mixing.mix(sizes, source_mixing.cyclic_schedule(sizes, WEIGHTS, OPENINGS)), "mix")
+    return source_mixing.mix_and_count(docs, mixed).select("doc_id", "source", "size", "source_size", "target", "taken", "passes")
 
 
 WEIGHTS = [1, 2, 3]
@@ -49,8 +51,12 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced; $SURROGATE_KEY is the key, a new one gives other surrogates."""
-    return pii_surrogates.with_surrogates(read_table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", ""))
+    """All documents with personal data replaced.
+
+    $SURROGATE_KEY is the key; runs with the same key give the same surrogates.  Without one, each run draws its own.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return pii_surrogates.with_surrogates(read_table(spark, folder, "documents"), key)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ def mix(sizes: DataFrame, schedule: DataFrame, max_repeats: int = 3) -> DataFram
     document the time in 0..1 at which the source's words before it are used up.
 
     Returns one row per input row: the columns of ``sizes``, ``source_size``,
-    ``target``, ``taken`` (words, repeats counted) and ``passes``, an array with
+    ``target``, ``place`` (words of its source before it), ``taken`` (words, repeats counted) and ``passes``, an array with
     ``position`` and ``words`` for each time the document is used (empty if it is
     not).  Null texts have size 0 and are never used; a null source is a source
     of its own; repeated rows are separate documents; an empty table gives no rows.
@@ -89,7 +89,7 @@ def mix(sizes: DataFrame, schedule: DataFrame, max_repeats: int = 3) -> DataFram
     passes = F.filter(F.array(*[one_pass(turn) for turn in range(max_repeats)]), lambda p: p["words"] > 0)
     return (taking.withColumn("passes", passes)
             .withColumn("taken", F.aggregate("passes", F.lit(0).cast("long"), lambda n, p: n + p["words"]))
-            .drop("start", "opening"))
+            .withColumnRenamed("start", "place").drop("opening"))
 
 
 def first_words(text, words):
@@ -98,18 +98,45 @@ def first_words(text, words):
     return F.array_join(F.slice(pieces, F.lit(1), F.greatest(words, F.lit(1)).cast("int")), "")
 
 
+def _uses(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """One row per use of a document: its columns with the words used as ``text``, and ``_use``; sorted by training position.
+
+    There are as many range partitions as the session has shuffle partitions, also
+    for few rows, so that the files written from them divide the training time.
+    """
+    row = ["doc_id", "text_hash", "source"]
+    if not mixed.where("taken > 0").groupBy(*row).count().where("count > 1").isEmpty():
+        # Each of the repeated rows has uses of its own, which one copy of the text serves.
+        docs = docs.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash", "source"]).drop("_hash")
+    uses = mixed.where("taken > 0").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"), F.col("size").alias("_size"),
+        "place", F.explode("passes").alias("_pass")).select("_id", "_hash", "_source", "_size", F.struct("place", "_pass.*").alias("_use"))
+    matched = docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+                        & F.col("source").eqNullSafe(F.col("_source")))
+    text = F.when(F.col("_use.words") < F.col("_size"), first_words(F.col("text"), F.col("_use.words")))
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (matched.select(*[F.coalesce(text, "text").alias(c) if c == "text" else F.col(c) for c in docs.columns], "_use")
+            .repartitionByRange(slices, "_use.position", "doc_id").sortWithinPartitions("_use.position", "doc_id"))
+
+
 def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents as the mix uses them: one row per use, sorted by training position.
 
     A document used several times appears several times; one that is cut keeps
-    its first words.  Columns are those of ``docs``.
+    its first words.  Columns are those of ``docs``; of rows with equal id, text
+    and source, one lends its other columns to all.
     """
-    docs, names = set_aside(docs, ["_id", "_hash", "_size", "_use", "_position"])
-    uses = mixed.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                                           F.col("size").alias("_size"), F.explode("passes").alias("_use"))
-    matched = docs.join(uses, (F.col("doc_id").eqNullSafe(F.col("_id")))
-                        & (F.xxhash64("text") == F.col("_hash")))
-    text = F.when(F.col("_use.words") < F.col("_size"), first_words(F.col("text"), F.col("_use.words")))
-    position = F.col("_use.position").alias("_position")
-    return (matched.select(*[F.coalesce(text, "text").alias(c) if c == "text" else F.col(c) for c in docs.columns], position)
-            .repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").drop("_position").withColumnsRenamed(names))
+    docs, names = set_aside(docs, ["_id", "_hash", "_source", "_size", "_use", "place"])
+    return _uses(docs, mixed).drop("_use").withColumnsRenamed(names)
+
+
+def mix_and_count(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Write the mixed documents in the order of training and count what they hold of each document.
+
+    Returns the rows of ``mixed`` with ``taken`` counted in the written texts.
+    """
+    written = stored(_uses(docs.select("doc_id", "text", "source"), mixed), "mixed")
+    counted = written.groupBy(F.col("source").alias("_source"), F.col("_use.place").alias("_place")).agg(
+        F.sum(F.regexp_count("text", F.lit(WORD))).alias("_taken"))
+    return (mixed.join(counted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("place") == F.col("_place")) & (F.col("size") > 0), "left")
+            .withColumn("taken", F.coalesce("_taken", F.lit(0).cast("long"))).drop("_source", "_place", "_taken"))

@@ -22,6 +22,7 @@ from resultflow.session import new_work_dir
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 END_OF_DIRECTORY, ZIP64_LOCATOR, ZIP64_END, DIRECTORY_ENTRY = b"PK\x05\x06", b"PK\x06\x07", b"PK\x06\x06", b"PK\x01\x02"
 FULL_32 = 0xFFFFFFFF
+READ_BYTES = 64 << 20
 
 
 def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -134,7 +135,7 @@ def _write(folder: str):
             package.writestr(INDEX, "\n".join(index))
             package.close()
             out.close()
-            yield pa.RecordBatch.from_pydict({"archive": [path], "records": [len(index)]})
+            yield pa.RecordBatch.from_pydict({"archive": [path], "records": [len(index)], "record_bytes": [at]})
     return run
 
 
@@ -173,7 +174,7 @@ def _read(folder: str, with_payload: bool):
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write every page to a ZIP package in ``folder``; returns ``archive`` and its number of ``records``.
+    """Write every page to a ZIP package in ``folder``; returns ``archive`` with the number of its ``records`` and their ``record_bytes``.
 
     Of pages with equal content the one with the largest ``page_id`` is written in
     full, the others as revisits that refer to it.  A null html is an empty page;
@@ -188,7 +189,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     marked = named.withColumn("sha1", F.unhex(F.sha1(F.col("html").cast("binary")))).alias("p").join(
         roles.alias("r"), F.expr("p.page_id = r.id and p.sha1 = r.sha1")).select("page_id", "url", "html", "p.sha1", "refers_to")
     return stored(marked.mapInArrow(_with_base32, "page_id long, url string, html string, digest string, refers_to long")
-                  .mapInArrow(_write(folder), "archive string, records long"), "archives")
+                  .mapInArrow(_write(folder), "archive string, records long, record_bytes long"), "archives")
 
 
 def _with_base32(batches):
@@ -199,9 +200,15 @@ def _with_base32(batches):
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of ZIP packages: located through their directories and indexes, then read by range in parallel."""
+    """The records of ZIP packages: located through their directories and indexes, then read by range in parallel.
+
+    The list of ranges is tiny whatever the packages hold, so the number of reading
+    tasks follows from the records' length: one for about 64 MB, and no fewer than the session's shuffle partitions.
+    """
+    tasks = max(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                (archives.agg(F.sum("record_bytes")).first()[0] or 0) // READ_BYTES + 1)
     ranges = archives.select("archive").mapInArrow(_locate(folder), "archive string, start long, lengths array<long>")
-    return ranges.repartition("archive", "start").mapInArrow(
+    return ranges.repartition(tasks, "archive", "start").mapInArrow(
         _read(folder, with_payload), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
         + ", url string, payload binary" * with_payload)
 
