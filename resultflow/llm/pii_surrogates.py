@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +60,7 @@ PATTERNS = {
 }
 PERSONAL = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 PERSONAL_OR_WORD = f"{PERSONAL}|(?:{EDGE}{NAME})"
-HINT = "[0-9@]|(?:" + "|".join(TITLES) + ")[. ]|::|eyJ|sk-|gh[opsru]_|xox"
+TOKEN_STARTS = ["eyJ", "sk-", "xox", "AKIA", "ASIA", "gho_", "ghp_", "ghr_", "ghs_", "ghu_"]
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -201,9 +204,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a key; without one the originals could be found by guessing")
     text, own = F.col("text"), ["doc_id", "text_hash"]
-    named = text.rlike(PATTERNS["name"])
+    # Searching for fixed strings is much faster than a pattern with as many branches.
+    contains = lambda words: reduce(or_, [text.contains(word) for word in words])
+    named = contains(TITLES) & text.rlike(PATTERNS["name"])
+    hint = text.rlike("[0-9@]") | contains(TOKEN_STARTS)
     find = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    entities = F.when(text.rlike(HINT), F.when(named, find(PERSONAL_OR_WORD)).otherwise(find(PERSONAL)))
+    entities = F.when(named, find(PERSONAL_OR_WORD)).when(hint, find(PERSONAL))
     spans = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), entities.alias("entities"))
                    .where(F.size("entities") > 0).dropDuplicates(own)
                    .select(*own, F.posexplode("entities").alias("place", "entity")).withColumn("kind", _kind(F.col("entity"))), "spans")
