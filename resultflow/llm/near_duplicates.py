@@ -54,7 +54,8 @@ def _sets(shingle_size: int):
                 shingles, offsets = shingle_sets(part.column("text"), shingle_size)
                 data = pa.py_buffer(shingles.tobytes())
                 sets = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(offsets * 8), data])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets.cast(pa.binary())], names=["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("crowded"), part.column("places"), sets.cast(pa.binary())],
+                                                 names=["doc_id", "crowded", "places", "shingles"])
     return run
 
 
@@ -240,8 +241,7 @@ def _nodes(texts: DataFrame, similarity: float) -> DataFrame:
     draw = F.xxhash64("node", "doc_id")
     hub = F.pmod(draw, F.col("members")) < BLOCK_HUBS
     blocks = F.when(hub, F.sequence(F.lit(0), F.col("portions") - 1)).otherwise(F.array(F.pmod(F.xxhash64(draw), F.col("portions")).cast("int")))
-    return stored(nodes.join(sizes, "node").select("node", "doc_id", F.explode(blocks).alias("block"), (F.col("portions") > 1).alias("crowded")),
-                  "members")
+    return nodes.join(sizes, "node").select("node", "doc_id", F.explode(blocks).alias("block"), (F.col("portions") > 1).alias("crowded"))
 
 
 def _single_shingles(batches):
@@ -280,9 +280,9 @@ def _sharing_rare_shingles(sets: DataFrame, labels: DataFrame, percent: int) ->
     return first.join(open_nodes, "node").select("node", "doc_id", F.explode(blocks).alias("block"))
 
 
-def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect the similar documents of each node and block."""
-    return stored(members.join(sets, "doc_id").select("node", "block", "doc_id", "shingles")
+def _links_within(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the similar documents of each node and block; members come with their ``shingles``."""
+    return stored(members.select("node", "block", "doc_id", "shingles")
                   .repartition("node", "block").sortWithinPartitions("node", "block")
                   .mapInArrow(_compare(percent), "a long, b long"), "links")
 
@@ -320,17 +320,18 @@ def _grouped(docs: DataFrame, percent: int, shingle_size: int = 5) -> DataFrame:
     firsts = stored(whole.join(classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "id", *key), ["doc_id", *key])
                     .dropDuplicates(["id"]).select(F.col("id").alias("doc_id"), F.col("doc_id").alias("own_id"), "text_hash", "n_shingles", "tokens"), "firsts")
     members = _nodes(firsts.select("doc_id", "n_shingles", "tokens"), percent / 100)
-    wanted = stored(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    # Each document carries the places where it is compared, so that its set needs no join to get there.
+    wanted = stored(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"), F.collect_list(F.struct("node", "block")).alias("places"))
                     .join(firsts.select("doc_id", "own_id", "text_hash"), "doc_id"), "wanted")
     texts = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("text_hash"), "text")
-    sets = stored(join_file_frame(texts, wanted, ["own_id", "text_hash"]).select("doc_id", "text")
-                  .mapInArrow(_sets(shingle_size), "doc_id long, shingles binary"), "sets")
-    links = _links_within(members, sets, percent)
+    sets = stored(join_file_frame(texts, wanted, ["own_id", "text_hash"]).select("doc_id", "crowded", "places", "text")
+                  .mapInArrow(_sets(shingle_size), "doc_id long, crowded boolean, places array<struct<node: long, block: int>>, shingles binary"), "sets")
+    links = _links_within(sets.select("doc_id", "shingles", F.inline("places")), percent)
     labels = connected_components(links)
-    crowd = stored(wanted.where("crowded").select("doc_id"), "crowd")
+    crowd = sets.where("crowded").select("doc_id", "shingles")
     if not crowd.isEmpty():
-        rest = _sharing_rare_shingles(sets.join(crowd, "doc_id"), labels.select(F.col("id").alias("doc_id"), "component"), percent)
-        labels = connected_components(links.unionByName(_links_within(rest, sets, percent)))
+        rest = _sharing_rare_shingles(crowd, labels.select(F.col("id").alias("doc_id"), "component"), percent)
+        labels = connected_components(links.unionByName(_links_within(rest.join(crowd, "doc_id"), percent)))
     least = labels.join(classes.select("id", "first_id"), "id").groupBy("component").agg(F.min("first_id").alias("component_id"))
     labelled = classes.join(labels.join(least, "component").select("id", "component_id"), "id", "left").select(
         *key, F.coalesce("component_id", "first_id").alias("component_id"))
