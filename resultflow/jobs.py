@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultflow.operators import file_reports, merged_reports, pruning, quality, reshape, scenarios, store_reports
+from resultflow.operators import file_reports, merged_reports, planning_reports, pruning, quality, reshape, scenarios, store_reports
 from resultflow.operators.horizons import stitch_horizons as _stitch
 from resultflow.operators.lineage import load_lineage as _lineage
 from resultflow.operators.plan_history import plan_changes as _plan_changes
@@ -555,6 +555,28 @@ def fill_hourly_gaps(spark, folder):
     return merged_reports.fill_hourly_gaps(_profiles(spark, folder))
 
 
+def plant_revenue(spark, folder):
+    """Income and cost of each plant per scenario at the prices of its zone."""
+    return planning_reports.plant_revenue(_profiles(spark, folder), _readings(spark, folder))
+
+
+def results_cube(spark, folder):
+    """Totals of all stored results at every level of zone, component and month, written as a table of their own."""
+    cube, path = planning_reports.results_cube(_merged(spark, folder)), new_work_dir(spark, "results-cube")
+    cube.write.parquet(path)
+    return spark.read.schema(cube.schema).parquet(path)
+
+
+def storage_need(spark, folder):
+    """Energy and power of the storage that covers every shortage of a zone, per scenario."""
+    return planning_reports.storage_need(_merged(spark, folder))
+
+
+def unusual_readings(spark, folder):
+    """Stored readings far outside the usual range of their series."""
+    return planning_reports.unusual_readings(_merged(spark, folder))
+
+
 # ---------------------------------------------------------------- streams
 def _stream_dirs(spark, label):
     root = new_work_dir(spark, label)

@@ -14,7 +14,7 @@ from resultflow.tables import INPUT_TABLES
 
 
 def _norm(x):
-    if x is None:
+    if x is None or x is pd.NaT:
         return None
     if isinstance(x, (float, np.floating)):
         x = float(x)
@@ -31,8 +31,6 @@ def _norm(x):
         return x.replace(tzinfo=None)
     if isinstance(x, dt.date):
         return dt.datetime(x.year, x.month, x.day)
-    if x is pd.NaT:
-        return None
     try:
         if pd.isna(x):
             return None
