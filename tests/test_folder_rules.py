@@ -7,6 +7,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from resultflow.operators import file_reports, reshape, scenarios
@@ -184,3 +185,15 @@ def test_identical_series_across_files(spark):
     assert found == identical_classes(files)
     assert ("Gas_North.Power", (1, 15), 4) in found
     assert not any(name == "Objective" for name, _, _ in found)
+
+
+def test_neighbouring_lines_of_a_file_meet_in_one_task(spark):
+    """However the lines are spread over the table, a series is summed up in few places."""
+    lines = spark.range(4000).repartition(16).selectExpr(
+        "id % 4 as file_id", "cast(id div 4 as int) as line_no", "concat(id, ';1') as line")
+    listing = spark.createDataFrame([(i, f"data/1y_k{i}_results_rollinghorizon.csv", 1, None) for i in range(4)],
+                                    "file_id long, path string, size_bytes long, modified_at timestamp")
+    folder = ResultFolder(listing, lines.unionAll(lines.where("line_no < 10")))
+    found = folder.distinct_lines(folder.candidates).groupBy("file_id").agg(
+        F.count("*").alias("lines"), F.count_distinct(F.spark_partition_id()).alias("tasks")).collect()
+    assert [(r["lines"], r["tasks"]) for r in found] == [(1000, 1)] * 4
