@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from resultflow.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_limit, join_file_frame
+from resultflow.operators.scenarios import attach_scenario_id
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -31,3 +32,12 @@ def test_nothing_is_broadcast_when_switched_off(spark, threshold):
     threshold("-1")
     assert "BroadcastHashJoin" not in plan()
     assert join_file_frame(lines, files).count() == sum(i % 7 < 5 for i in range(100))
+
+
+def test_scenario_ids_are_sent_to_the_rows(spark):
+    """A small scenario table, whose size Spark can't know, doesn't make all rows move."""
+    scenarios = spark.createDataFrame([(7, "1y", "base"), (3, "1y", "base"), (4, "1y", "high")], "id int, duration string, scenario string")
+    rows = spark.range(100).selectExpr("id", "'1y' as duration", "if(id % 2 = 0, 'base', 'high') as scenario")
+    joined = attach_scenario_id(rows, scenarios.checkpoint(eager=True))
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().toString()
+    assert {(r["id"] % 2, r["scenario_id"]) for r in joined.collect()} == {(0, 3), (1, 4)} and joined.count() == 100
