@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from resultflow.functions.values import seconds_to_timestamp, whole_hour
-from resultflow.operators.quality import ConstraintError
+from resultflow.operators.quality import ConstraintError, constraint_violations
 from resultflow.plans.ingest import load_facts, reading_slot
 from resultflow.session import new_work_dir
 from resultflow.sinks.export import read_timeseries_export
@@ -135,3 +136,32 @@ def test_streams_read_a_table_that_is_a_folder(spark):
     stats = store_series_stats_stream(spark, f"{root}/store_readings.parquet", f"{root}/out", f"{root}/checkpoint")
     assert [tuple(r) for r in stats.select("readings", "sum_value").collect()] == [(6, 15.0)]
     assert dict(read_listing_stream(spark, f"{root}/store_readings.parquet").dtypes)["modified_at"] == "timestamp_ntz"
+
+
+def test_a_load_of_many_scenarios_writes_few_files_and_each_can_go(spark):
+    store = small_store(spark, [reading(i, i % 50) for i in range(200)] + [reading(200, None)])
+    store.create(readings=store.readings.coalesce(1))
+    assert len(store.readings.inputFiles()) == 1
+    store.delete_scenarios("readings", spark.createDataFrame([(i,) for i in range(1, 50)], "scenario_id int"))
+    assert ids(store) == ids(Store(spark, store.root)) == [0, 50, 100, 150, 200]
+    store.delete_scenarios("readings", spark.createDataFrame([(0,)], "scenario_id int"))
+    assert ids(store) == [200] and len(ids(store.at(2))) == 201
+
+
+def test_a_list_with_one_folder_per_scenario_stays_readable(spark):
+    store = small_store(spark, [])
+    spark.createDataFrame([reading(1, 1), reading(2, 2)], READING_SCHEMA).write.partitionBy("scenario_id").parquet(f"{store.root}/readings/batch=old")
+    names = [f"readings/batch=old/scenario_id={i}" for i in (1, 2)]
+    spark.createDataFrame([(json.dumps({"readings": names}),)], "value string").coalesce(1).write.text(f"{store.root}/versions/00000002.json")
+    again = Store(spark, store.root)
+    assert ids(again) == [1, 2]
+    again.delete_scenarios("readings", spark.createDataFrame([(1,)], "scenario_id int"))
+    assert [(r["id"], r["scenario_id"]) for r in Store(spark, store.root).readings.collect()] == [(2, 2)]
+
+
+def test_row_rules_are_counted_in_one_pass(spark):
+    store = small_store(spark, [reading(1, 1), reading(1, 2), reading(3, 99), reading(4, 98), reading(5, None)])
+    broken = constraint_violations(store.scenarios, store.readings)
+    assert {(r["rule"], r["rows"]) for r in broken.collect()} == {("id_unique", 2), ("scenario_fk", 2), ("scenario_id_null", 1)}
+    scans = broken._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet")
+    assert scans <= 7  # three for the readings, three for the scenarios and one for the ids
