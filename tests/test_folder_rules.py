@@ -194,6 +194,6 @@ def test_neighbouring_lines_of_a_file_meet_in_one_task(spark):
     listing = spark.createDataFrame([(i, f"data/1y_k{i}_results_rollinghorizon.csv", 1, None) for i in range(4)],
                                     "file_id long, path string, size_bytes long, modified_at timestamp")
     folder = ResultFolder(listing, lines.unionAll(lines.where("line_no < 10")))
-    found = folder.distinct_lines(folder.candidates).groupBy("file_id").agg(
-        F.count("*").alias("lines"), F.count_distinct(F.spark_partition_id()).alias("tasks")).collect()
+    found = folder.distinct_lines(folder.candidates).withColumn("task", F.spark_partition_id()).groupBy("file_id").agg(
+        F.count("*").alias("lines"), F.count_distinct("task").alias("tasks")).collect()
     assert [(r["lines"], r["tasks"]) for r in found] == [(1000, 1)] * 4
