@@ -8,8 +8,8 @@ from resultflow.sinks.store import FACT_TABLES, Store
 
 FILE_BYTES = 256 * 1024 * 1024
 # Rows that are looked up together lie together, so a filter on one series reads few row groups.
-LAYOUT = {"readings": ["scenario_id", "component", "zone", "parameter", "time", "id"],
-          "indicators": ["scenario_id", "component", "zone", "indicator", "id"]}
+LAYOUT = {"readings": ["component", "zone", "parameter", "time", "id"],
+          "indicators": ["component", "zone", "indicator", "id"]}
 
 
 def compact_store(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
