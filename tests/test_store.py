@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from resultflow.functions.values import seconds_to_timestamp, whole_hour
-from resultflow.operators.quality import ConstraintError, constraint_violations
+from resultflow.operators.quality import ConstraintError, _repeated_ids, constraint_violations
 from resultflow.plans.ingest import load_facts, reading_slot
 from resultflow.session import new_work_dir
 from resultflow.sinks.export import read_timeseries_export
@@ -165,3 +165,11 @@ def test_row_rules_are_counted_in_one_pass(spark):
     assert {(r["rule"], r["rows"]) for r in broken.collect()} == {("id_unique", 2), ("scenario_fk", 2), ("scenario_id_null", 1)}
     scans = broken._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet")
     assert scans <= 7  # three for the readings, three for the scenarios and one for the ids
+
+
+def test_repeated_ids_are_counted_by_row(spark):
+    """Ids that share a mask of neighbours, lie far apart or are negative; the grouping before the count stays small."""
+    ids = [1, 1, 1, 2, 63, 64, 64, -1, -1, -64, 2**40, 2**40 + 1, None, None]
+    assert {(r["id"], r["_n"]) for r in _repeated_ids(spark.createDataFrame([(i,) for i in ids], "id long")).collect()} == {
+        (1, 3), (64, 2), (-1, 2)}
+    assert _repeated_ids(spark.range(100_000)).isEmpty()
