@@ -197,3 +197,14 @@ def test_neighbouring_lines_of_a_file_meet_in_one_task(spark):
     found = folder.distinct_lines(folder.candidates).withColumn("task", F.spark_partition_id()).groupBy("file_id").agg(
         F.count("*").alias("lines"), F.count_distinct("task").alias("tasks")).collect()
     assert [(r["lines"], r["tasks"]) for r in found] == [(1000, 1)] * 4
+
+
+def test_tasks_grow_with_the_listed_text(spark):
+    """Each cell gives a row, so large files are spread over tasks by their text and not by the small size of their shuffled lines."""
+    lines = spark.range(40_000).selectExpr("id div 40000 + 1 as file_id", "cast(id as int) as line_no", "concat(id, ';1') as line")
+    listing = spark.createDataFrame([(1, "data/1y_a_results_rollinghorizon.csv", 160 * 1024 * 1024, None)],
+                                    "file_id long, path string, size_bytes long, modified_at timestamp")
+    folder = ResultFolder(listing, lines)
+    found = folder.distinct_lines(folder.candidates).withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("line").alias("lines")).collect()
+    assert sum(r["lines"] for r in found) == 40_000
+    assert len(found) > 10

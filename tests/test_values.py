@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 import brute
 from resultflow import DEFAULT_START
 from resultflow.functions.names import pruning_group, series_name_parts, split_model
-from resultflow.functions.text import missing_to_null
+from resultflow.functions.text import cell, count_fields, field_at, missing_to_null, split_fields
 from resultflow.functions.values import coerce_double, seconds_to_timestamp
 
 CELLS = [
     "1", "-2", "+3", " 4 ", "1.5", ".5", "5.", "1e3", "1E-2", "-1.5e+2", "inf", "-Infinity", "INF",
     "nan", "NaN", "NA", "", "#N/A", "None", "null", "1,5", "≈3", "infeasible", "0x10", "1e", "e3", "--1",
+    "0x1p3", "0X1P3", "5d", "5f", "1.5D", "2/", "/", ".", "-", "\t7", "\x017", "7\x01", "7 ", "1 2", "2026-01-01", "1e400", "٣",
     "3600.0", "-3600", "0.000001", "12345678901234567890", "-63000000000", "63000000000",
 ]
 NAMES = [
@@ -36,6 +37,15 @@ def test_cells_coerce_like_the_rules(spark):
         assert r.t == brute.to_time(brute.missing(r.raw)), r.raw
 
 
+def test_fields_are_found_without_cutting_the_line(spark):
+    lines = ["1;2;3", "", ";", "NA;4", "7", '"a;b";2', '1;"x;y";', "Süd;≈3;"]
+    df = spark.createDataFrame([(text, pos) for text in lines for pos in (1, 2, 5, None)], "line string, pos int")
+    fields = split_fields(F.col("line"))
+    for r in df.select("line", "pos", count_fields(F.col("line")).alias("n"), F.size(fields).alias("want_n"),
+                       field_at(F.col("line"), F.col("pos")).alias("text"), cell(fields, F.col("pos")).alias("want")).collect():
+        assert (r.n, r.text) == (r.want_n, r.want), (r.line, r.pos)
+
+
 def test_series_names_split_like_the_rules(spark):
     df = spark.createDataFrame([(n,) for n in NAMES], "name string")
     c, z, p = series_name_parts(F.col("name"))
