@@ -5,7 +5,7 @@ import math
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from resultflow.functions.cells import Cells, position_sums, read_cells, text_hashes
+from resultflow.functions.cells import Cells, position_sums, read_cells, read_values, text_hashes
 from resultflow.functions.text import missing_to_null
 from resultflow.functions.values import coerce_double
 
@@ -35,6 +35,19 @@ def test_integers_are_told_by_their_characters():
     assert cells.is_integer.tolist() == [True] * 4 + [False] * 5
 
 
+def test_signs_and_points_add_up_to_no_number():
+    odd = ["." * 15, "." * 16, "-" + "." * 15, "1" + "." * 14 + "2", "1-", "-1.5-", "a" * 300, "-" * 17]
+    cells = Cells.of(pa.array([[*odd, "-1.5", "-15", "1." + "0" * 300]]))
+    assert cells.is_number.tolist() == [False] * len(odd) + [True] * 3
+    assert cells.is_integer.tolist() == [False] * len(odd) + [False, True, False]
+
+
+def test_values_come_without_text():
+    lines = [";".join(TEXTS), ["1", "b;c"]]
+    whole, values = (pa.Table.from_batches(read([_batch(lines)])) for read in (read_cells, read_values))
+    assert values.schema.names == ["value"] and values["value"].to_pylist() == whole["value"].to_pylist()
+
+
 def test_sums_per_file_and_position():
     batch = _batch(["1;a", "0;", ["1.0", "b;c", "x"], "3"], file_id=pa.array([7, 7, 7, 8]))
     found = {}

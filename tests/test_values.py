@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import brute
 from resultflow import DEFAULT_START
 from resultflow.functions.names import pruning_group, series_name_parts, split_model
-from resultflow.functions.text import cell, count_fields, field_at, missing_to_null, split_fields
+from resultflow.functions.text import cell, count_fields, field_at, has_more_fields, missing_to_null, split_fields
 from resultflow.functions.values import coerce_double, seconds_to_timestamp
 
 CELLS = [
@@ -46,6 +46,13 @@ def test_fields_are_found_without_cutting_the_line(spark):
         assert (r.n, r.text) == (r.want_n, r.want), (r.line, r.pos)
 
 
+def test_lines_longer_than_a_header_are_found_without_counting(spark):
+    lines = ["1;2;3", "", ";", "7", "1;2;", '"a;b";2', '1;"x;y";', "Süd;≈3;"]
+    df = spark.createDataFrame([(text, n) for text in lines for n in (1, 2, 3, 4)], "line string, n int")
+    for r in df.select("line", "n", has_more_fields(F.col("line"), F.col("n")).alias("more"), F.size(split_fields(F.col("line"))).alias("size")).collect():
+        assert r.more == (r.size > r.n), (r.line, r.n)
+
+
 def test_series_names_split_like_the_rules(spark):
     df = spark.createDataFrame([(n,) for n in NAMES], "name string")
     c, z, p = series_name_parts(F.col("name"))
