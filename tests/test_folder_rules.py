@@ -208,3 +208,24 @@ def test_tasks_grow_with_the_listed_text(spark):
     found = folder.distinct_lines(folder.candidates).withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("line").alias("lines")).collect()
     assert sum(r["lines"] for r in found) == 40_000
     assert len(found) > 10
+
+
+def rows_as_text(df, columns):
+    return sorted(str(tuple(row)) for row in df.select(*columns).collect())
+
+
+def test_rows_to_load_are_the_long_rows_without_text(spark):
+    _, _, listing, lines = listing_and_lines(spark)
+    folder = ResultFolder(listing, lines, kind="timeseries")
+    whole, values = (reshape.timeseries_to_long(folder, with_positions=True, with_text=text) for text in (True, False))
+    assert values.columns == [name for name in whole.columns if name != "raw"]
+    assert rows_as_text(values, values.columns) == rows_as_text(whole, values.columns)
+
+
+def test_restricted_folder_keeps_its_profile(spark):
+    _, _, listing, lines = listing_and_lines(spark)
+    folder, columns = ResultFolder(listing, lines), ["file_id", "pos", "duplicate_of", "is_zero", "is_one"]
+    expected = rows_as_text(folder.series_profile.where("file_id in (1, 16)"), columns)
+    part = folder.restricted(folder.candidates.where("file_id in (1, 16)").select("file_id"))
+    assert "series_profile" in vars(part) and expected
+    assert rows_as_text(part.series_profile, columns) == expected
